@@ -12,11 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.columns import PROFILE_COLUMNS
+from marketlens.columns import MEASURES, PROFILE_COLUMNS
+from marketlens.functions import feature_array
 from marketlens.operators import classifiers as clf
 from marketlens.operators import evaluation as ev
 from marketlens.operators import features as feat
+from marketlens.operators import neighbors
+from marketlens.operators import network as net
+from marketlens.operators import pca
 from marketlens.operators import quotes as q
+from marketlens.operators import regressors as reg
+from marketlens.operators import stats
+from marketlens.plans import study
 from marketlens.sources.sinks import write_result_table
 from marketlens.sources.tables import read_table
 from marketlens.workspace import new_work_dir
@@ -297,3 +304,221 @@ def ticker_direction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame
 def close_error_by_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing-price error per ticker and model."""
     return ev.close_error_by_ticker(scores(spark, tables_dir), quotes(spark, tables_dir))
+
+
+# --- profile and statistics --------------------------------------------------
+
+def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, std, min, exact quartiles and max of each numeric column of the current bars."""
+    return stats.summary_stats(current_bars(spark, tables_dir), PROFILE_COLUMNS)
+
+
+def approx_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As summary_stats with sketch quartiles for very large tables."""
+    return stats.approx_summary_stats(current_bars(spark, tables_dir), PROFILE_COLUMNS)
+
+
+def per_ticker_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of every numeric column per ticker."""
+    return stats.summary_stats(current_bars(spark, tables_dir), PROFILE_COLUMNS, keys=["ticker"], with_n=True)
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise-complete Pearson r of every ordered pair of numeric columns."""
+    return stats.correlation_matrix(current_bars(spark, tables_dir), PROFILE_COLUMNS)
+
+
+def correlation_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower triangle of the correlation matrix, diagonal included."""
+    corr = stats.correlation_matrix(current_bars(spark, tables_dir), PROFILE_COLUMNS)
+    return stats.correlation_triangle(corr, PROFILE_COLUMNS)
+
+
+def target_correlation_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns ranked by signed correlation with the label."""
+    corr = stats.correlation_matrix(current_bars(spark, tables_dir), PROFILE_COLUMNS)
+    return stats.target_correlation_rank(corr, "LABEL")
+
+
+def per_ticker_label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each measure with the label within every ticker."""
+    return stats.correlation_with(current_bars(spark, tables_dir), MEASURES, "LABEL", ["ticker"])
+
+
+def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars per label value with their share of the total."""
+    return stats.class_distribution(current_bars(spark, tables_dir))
+
+
+def per_ticker_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UP, DOWN and other-label counts per ticker with the UP share."""
+    return stats.class_counts_by(current_bars(spark, tables_dir), ["ticker"])
+
+
+def class_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interest rate and exchange rate pairs tagged with the label."""
+    return stats.class_scatter(current_bars(spark, tables_dir))
+
+
+def profile_market_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the full profile side tables and return the summary statistics."""
+    out = study.Outputs(new_work_dir(spark, "profile_market_table"))
+    return study.profile_market_table(spark, current_bars(spark, tables_dir), out)
+
+
+# --- correlation networks -----------------------------------------------------
+
+def panel(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """The wide price table and its price columns (every column but row_id and snap_ts)."""
+    df = read_table(spark, tables_dir, "price_panel")
+    cols = [c for c in df.columns if c not in ("row_id", "snap_ts")]
+    return df, cols
+
+
+def wide_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson r of every ordered pair of price columns."""
+    df, cols = panel(spark, tables_dir)
+    return stats.correlation_matrix(df, cols)
+
+
+def correlation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undirected weighted edges of the price correlation matrix, self-loops included."""
+    df, cols = panel(spark, tables_dir)
+    return net.correlation_edges(stats.correlation_matrix(df, cols))
+
+
+def positive_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price correlation edges at or above 0.5."""
+    return net.positive_edges(correlation_edges(spark, tables_dir), 0.5)
+
+
+def negative_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative price correlation edges under the signed +0.5 threshold (all of them)."""
+    return net.negative_edges(correlation_edges(spark, tables_dir), 0.5)
+
+
+def strong_negative_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price correlation edges at or below -0.5."""
+    return net.negative_edges(correlation_edges(spark, tables_dir), -0.5)
+
+
+def edge_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive edges with drawing strength and the strength range."""
+    return net.edge_strength(positive_edges(spark, tables_dir))
+
+
+def node_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degree and size of every price column in the positive network."""
+    _, cols = panel(spark, tables_dir)
+    return net.node_degree(net.node_table(spark, cols), positive_edges(spark, tables_dir))
+
+
+def panel_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative networks of the price table, with degrees and ranges written."""
+    df, cols = panel(spark, tables_dir)
+    out = study.Outputs(new_work_dir(spark, "panel_network"))
+    return study.correlation_network(spark, df, cols, out)
+
+
+def indicator_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative networks of the study's numeric columns, label included."""
+    out = study.Outputs(new_work_dir(spark, "indicator_network"))
+    return study.correlation_network(spark, current_bars(spark, tables_dir), PROFILE_COLUMNS, out)
+
+
+# --- PCA ----------------------------------------------------------------------
+
+def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return every model-ready row projected on the top two components."""
+    prepared = prepared_rows(spark, tables_dir).checkpoint()
+    pcs = pca.fit_pca(prepared, "features", k=2, d=len(MEASURES))
+    return _persisted(spark, pca.project(prepared, pcs), "pca_projection", "projection")
+
+
+def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variance shares of the top two principal components."""
+    pcs = pca.fit_pca(prepared_rows(spark, tables_dir), "features", k=2, d=len(MEASURES))
+    return pca.explained_variance(spark, pcs)
+
+
+# --- neighbours -----------------------------------------------------------------
+
+def _knn_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-ready rows with raw features, label and the exact quarter test split."""
+    ready = ready_rows(spark, tables_dir)
+    rows = ready.select(
+        "obs_id", feature_array(MEASURES).alias("features"), F.col("LABEL").cast("double").alias("label")
+    )
+    return feat.exact_split(rows, "obs_id", 0.25, 0).checkpoint()
+
+
+def knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact two nearest training rows of every held-out row."""
+    rows = _knn_rows(spark, tables_dir)
+    return neighbors.knn_join(rows.filter(F.col("split") == "test"), rows.filter(F.col("split") == "train"), k=2)
+
+
+def knn_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-neighbour vote for the held-out quarter; also writes confusion counts."""
+    rows = _knn_rows(spark, tables_dir)
+    pred = neighbors.knn_classify(rows.filter(F.col("split") == "test"), rows.filter(F.col("split") == "train"), k=2)
+    return _write_with_confusion(spark, pred, "knn_direction")
+
+
+def approx_knn_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-neighbour vote among nearby training rows only (bounded work per row)."""
+    rows = _knn_rows(spark, tables_dir)
+    return neighbors.knn_classify(
+        rows.filter(F.col("split") == "test"), rows.filter(F.col("split") == "train"), k=2, exact=False
+    )
+
+
+# --- closing-price regressors -------------------------------------------------------
+
+def _regression_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.regression_inputs(ready_rows(spark, tables_dir))
+
+
+def decision_tree_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regression-tree predictions of the close for test rows; also writes rmse and mae."""
+    pred = reg.decision_tree_close(_regression_rows(spark, tables_dir))
+    return _write_with_errors(spark, pred, "decision_tree_close")
+
+
+def random_forest_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random-forest predictions of the close for test rows; also writes rmse and mae."""
+    pred = reg.random_forest_close(_regression_rows(spark, tables_dir))
+    return _write_with_errors(spark, pred, "random_forest_close")
+
+
+def _write_with_errors(spark: SparkSession, pred: DataFrame, job: str) -> DataFrame:
+    work = new_work_dir(spark, job)
+    out = spark.read.parquet(write_result_table(pred, f"{work}/predictions"))
+    write_result_table(ev.regression_errors(out), f"{work}/errors")
+    return out
+
+
+# --- workflows ----------------------------------------------------------------------
+
+def direction_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four classifiers on one shared split, one summary row each."""
+    out = study.Outputs(new_work_dir(spark, "direction_model_comparison"))
+    return study.direction_model_comparison(spark, prepared_rows(spark, tables_dir), out=out)
+
+
+def close_regressor_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree and forest regressors on one split, one error row each."""
+    out = study.Outputs(new_work_dir(spark, "close_regressor_comparison"))
+    return study.close_regressor_comparison(spark, _regression_rows(spark, tables_dir), out=out)
+
+
+def market_study_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole study end to end; one evaluation row per model."""
+    out = study.Outputs(new_work_dir(spark, "market_study_run"))
+    return study.market_study_run(spark, quotes(spark, tables_dir), out)
+
+
+def write_result_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persist the current bar table as Parquet and return what was written."""
+    path = write_result_table(current_bars(spark, tables_dir), f"{new_work_dir(spark, 'write_result_table')}/bars")
+    return spark.read.parquet(path)
