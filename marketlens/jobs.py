@@ -24,6 +24,7 @@ from marketlens.operators import quotes as q
 from marketlens.operators import regressors as reg
 from marketlens.operators import stats
 from marketlens.plans import study
+from marketlens.sources import quote_drops as drops
 from marketlens.sources.sinks import write_result_table
 from marketlens.sources.tables import read_table
 from marketlens.workspace import new_work_dir
@@ -522,3 +523,78 @@ def write_result_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persist the current bar table as Parquet and return what was written."""
     path = write_result_table(current_bars(spark, tables_dir), f"{new_work_dir(spark, 'write_result_table')}/bars")
     return spark.read.parquet(path)
+
+
+# --- raw CSV drops --------------------------------------------------------------
+
+def _parsed_drops(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, str]:
+    """Parse every drop line once, persist all three outputs, return the parsed table."""
+    work = new_work_dir(spark, job)
+    parsed = drops.load_quote_drops(read_table(spark, tables_dir, "quote_lines"))
+    parsed = spark.read.parquet(write_result_table(parsed, f"{work}/parsed"))
+    write_result_table(drops.accepted_rows(parsed), f"{work}/accepted")
+    write_result_table(drops.rejected_lines(parsed), f"{work}/quarantine")
+    write_result_table(drops.line_counts(parsed), f"{work}/line_counts")
+    return parsed, work
+
+
+def load_quote_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed quote rows of accepted drop lines; quarantine and per-file counts are written."""
+    _, work = _parsed_drops(spark, tables_dir, "load_quote_drops")
+    return spark.read.parquet(f"{work}/accepted")
+
+
+def quarantine_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected drop line with the reason."""
+    _, work = _parsed_drops(spark, tables_dir, "quarantine_quote_lines")
+    return spark.read.parquet(f"{work}/quarantine")
+
+
+# --- arrival-day merges and streams -------------------------------------------------
+
+def upsert_quotes_by_arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge quotes into the bar table one arrival day at a time; returns the final table."""
+    from marketlens.plans.upsert import upsert_by_arrival_day
+
+    work = new_work_dir(spark, "upsert_quotes_by_arrival_day")
+    return upsert_by_arrival_day(spark, quotes(spark, tables_dir), work).read()
+
+
+def stream_quote_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the drop lines as a stream; returns the accepted typed rows."""
+    from marketlens.streaming import jobs as streams
+
+    work = new_work_dir(spark, "stream_quote_drops")
+    return streams.stream_quote_drops(spark, tables_dir, work, pattern="quote_lines.parquet")
+
+
+def stream_current_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the current bar table from quotes read as a stream."""
+    from marketlens.streaming import jobs as streams
+
+    work = new_work_dir(spark, "stream_current_quotes")
+    return streams.stream_current_quotes(spark, tables_dir, work, pattern="quotes.parquet")
+
+
+def stream_recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running hold-or-buy and sell-or-avoid counts from streamed predictions."""
+    from marketlens.streaming import jobs as streams
+
+    work = new_work_dir(spark, "stream_recommendation_counts")
+    return streams.stream_recommendation_counts(spark, tables_dir, work, pattern="model_scores.parquet")
+
+
+def stream_score_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running confusion counts and accuracy from streamed predictions."""
+    from marketlens.streaming import jobs as streams
+
+    work = new_work_dir(spark, "stream_score_evaluation")
+    return streams.stream_score_evaluation(spark, tables_dir, work, pattern="model_scores.parquet")
+
+
+def stream_quote_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts of rule breaks from streamed quotes."""
+    from marketlens.streaming import jobs as streams
+
+    work = new_work_dir(spark, "stream_quote_validation_counts")
+    return streams.stream_quote_validation_counts(spark, tables_dir, work, pattern="quotes.parquet")
