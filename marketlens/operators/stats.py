@@ -123,8 +123,10 @@ def pair_correlation(a: Column, b: Column) -> tuple[Column, Column]:
     """
     n = F.regr_count(b, a)
     sxx, syy, sxy = F.regr_sxx(b, a), F.regr_syy(b, a), F.regr_sxy(b, a)
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)), n
+    # greatest/least skip NULLs, so the clamp stays inside the defined branch.
+    r = sxy / F.sqrt(sxx * syy)
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return F.when((n >= 2) & (sxx > 0) & (syy > 0), clamped), n
 
 
 def pair_cells(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
