@@ -364,7 +364,8 @@ def class_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_market_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the full profile side tables and return the summary statistics."""
     out = study.Outputs(new_work_dir(spark, "profile_market_table"))
-    return study.profile_market_table(spark, current_bars(spark, tables_dir), out)
+    current = spark.read.parquet(write_result_table(current_bars(spark, tables_dir), f"{out.root}/current_bars"))
+    return study.profile_market_table(spark, current, out)
 
 
 # --- correlation networks -----------------------------------------------------

@@ -146,15 +146,16 @@ def exact_split(df: DataFrame, id_col: str = "obs_id", test_size: float = 0.25,
     hash. Each step brings at most 65,536 counts to the Spark driver.
     """
     h = unit_hash(id_col, seed)
-    hashed = df.withColumn("_h", h)
+    # The cut-off passes read a checkpoint of (id, hash) only, not the full input.
+    hashed = df.select(id_col, h.alias("_h")).checkpoint()
     prefix = F.shiftright(F.col("_h"), 16)
     level1 = sorted((r["_b"], r["count"]) for r in hashed.groupBy(prefix.alias("_b")).count().collect())
     n = sum(c for _, c in level1)
     m = math.ceil(test_size * n)
     if m <= 0:
-        return hashed.drop("_h").withColumn(out, F.lit("train"))
+        return df.withColumn(out, F.lit("train"))
     if m >= n:
-        return hashed.drop("_h").withColumn(out, F.lit("test"))
+        return df.withColumn(out, F.lit("test"))
 
     def boundary(counts, need):
         seen = 0
@@ -172,5 +173,5 @@ def exact_split(df: DataFrame, id_col: str = "obs_id", test_size: float = 0.25,
     h_star, need2 = boundary(level2, need1)
     ids = [r[0] for r in hashed.filter(F.col("_h") == h_star).select(id_col).orderBy(id_col).limit(need2).collect()]
     id_star = ids[-1]
-    is_test = (F.col("_h") < F.lit(h_star)) | ((F.col("_h") == F.lit(h_star)) & (F.col(id_col) <= F.lit(id_star)))
-    return hashed.withColumn(out, F.when(is_test, "test").otherwise("train")).drop("_h")
+    is_test = (h < F.lit(h_star)) | ((h == F.lit(h_star)) & (F.col(id_col) <= F.lit(id_star)))
+    return df.withColumn(out, F.when(is_test, "test").otherwise("train"))
