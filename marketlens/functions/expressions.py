@@ -62,7 +62,7 @@ def l1_normalized(arr: str | Column) -> Column:
     """Each element divided by the sum of absolute values; a zero vector stays zero."""
     a = _col(arr)
     total = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.abs(x))
-    return F.when(total == 0, a).otherwise(F.transform(a, lambda x: x / total))
+    return F.when(total == 0, a).otherwise(F.transform(a, lambda x: F.try_divide(x, total)))
 
 
 def squared_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:

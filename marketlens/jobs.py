@@ -211,7 +211,7 @@ def recommendation_summary(pred: DataFrame) -> DataFrame:
         (n - hold).cast("bigint").alias("sell_or_avoid"),
         F.count_if((label == 0) & (p == 1)).cast("bigint").alias("fp"),
         F.count_if((label == 1) & (p == 0)).cast("bigint").alias("fn"),
-        (F.count_if(label == p) / n).alias("accuracy"),
+        F.try_divide(F.count_if(label == p), n).alias("accuracy"),
     )
 
 

@@ -94,7 +94,7 @@ def accuracy(pred: DataFrame, keys: Sequence[str] = (), actual: str = "actual",
     counted = pred.filter(_scored(actual, prediction))
     n = F.count(F.lit(1))
     hits = _count_if(F.col(actual) == F.col(prediction))
-    out = counted.groupBy(*keys).agg(n.cast("bigint").alias("n"), (hits / n).alias("accuracy"))
+    out = counted.groupBy(*keys).agg(n.cast("bigint").alias("n"), F.try_divide(hits, n).alias("accuracy"))
     return out.withColumn("accuracy_pct", round_half_up(F.col("accuracy") * 100, 1))
 
 
@@ -125,7 +125,7 @@ def confusion_matrix(pred: DataFrame, keys: Sequence[str] = (), actual: str = "a
 
 
 def _safe_div(num: Column, den: Column) -> Column:
-    return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
+    return F.coalesce(F.try_divide(num.cast("double"), den), F.lit(0.0))
 
 
 def classification_report(pred: DataFrame, keys: Sequence[str] = (), actual: str = "actual",
@@ -151,7 +151,7 @@ def classification_report(pred: DataFrame, keys: Sequence[str] = (), actual: str
     for c in names:
         prec = _safe_div(F.col(f"_tp{c}"), F.col(f"_pred{c}"))
         rec = _safe_div(F.col(f"_tp{c}"), F.col(f"_act{c}"))
-        f1 = F.when(prec + rec == 0, F.lit(0.0)).otherwise(2 * prec * rec / (prec + rec))
+        f1 = F.coalesce(F.try_divide(2 * prec * rec, prec + rec), F.lit(0.0))
         cols[c] = (prec, rec, f1, F.col(f"_act{c}"))
     total_support = sum((cols[c][3] for c in names), F.lit(0))
 
@@ -164,7 +164,7 @@ def classification_report(pred: DataFrame, keys: Sequence[str] = (), actual: str
 
     k = len(names)
     rows = [row(names[c], *cols[c]) for c in names]
-    rows.append(row("accuracy", F.lit(None), F.lit(None), F.col("_hits") / F.col("_n"), F.col("_n")))
+    rows.append(row("accuracy", F.lit(None), F.lit(None), F.try_divide(F.col("_hits"), F.col("_n")), F.col("_n")))
     macro = [sum((cols[c][i] for c in names), F.lit(0.0)) / k for i in range(3)]
     rows.append(row("macro avg", *macro, F.col("_n")))
     weighted = [
@@ -226,7 +226,7 @@ def evaluation_report(scores: DataFrame) -> DataFrame:
         F.when(d, F.col("n") - F.col("_hold")).cast("bigint").alias("sell_or_avoid"),
         F.when(d, F.col("_fp")).alias("fp"),
         F.when(d, F.col("_fn")).alias("fn"),
-        F.when(d & has_scored, F.col("_hits") / F.col("n_scored")).alias("accuracy"),
+        F.when(d & has_scored, F.try_divide(F.col("_hits"), F.col("n_scored"))).alias("accuracy"),
         F.when(c & has_scored, F.sqrt("_mse")).alias("rmse"),
         F.when(c & has_scored, F.col("_mae")).alias("mae"),
     )
@@ -261,7 +261,7 @@ def ticker_direction_accuracy(scores: DataFrame, quotes: DataFrame) -> DataFrame
     rows = with_ticker(rows.filter(_scored()), quotes)
     n = F.count(F.lit(1))
     return rows.groupBy("ticker", "model").agg(
-        n.cast("bigint").alias("n"), (_count_if(F.col("actual") == F.col("prediction")) / n).alias("accuracy")
+        n.cast("bigint").alias("n"), F.try_divide(_count_if(F.col("actual") == F.col("prediction")), n).alias("accuracy")
     )
 
 

@@ -123,8 +123,9 @@ def pair_correlation(a: Column, b: Column) -> tuple[Column, Column]:
     """
     n = F.regr_count(b, a)
     sxx, syy, sxy = F.regr_sxx(b, a), F.regr_syy(b, a), F.regr_sxy(b, a)
-    # greatest/least skip NULLs, so the clamp stays inside the defined branch.
-    r = sxy / F.sqrt(sxx * syy)
+    # try_divide keeps ANSI mode from failing on a zero spread; greatest/least skip
+    # NULLs, so the clamp stays inside the defined branch.
+    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), clamped), n
 
@@ -211,7 +212,7 @@ def class_distribution(df: DataFrame, label: str = LABEL, names: dict[int, str]
         name = F.when(F.col("label") == value, F.lit(text)).otherwise(name)
     # One row per class: the total is a window over a handful of rows.
     total = F.sum("n").over(Window.partitionBy())
-    return counts.select("label", name.alias("name"), "n", round_half_up(F.col("n") * 100.0 / total, 1).alias("pct"))
+    return counts.select("label", name.alias("name"), "n", round_half_up(F.try_divide(F.col("n") * 100.0, total), 1).alias("pct"))
 
 
 def class_counts_by(df: DataFrame, keys: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -222,7 +223,7 @@ def class_counts_by(df: DataFrame, keys: Sequence[str], label: str = LABEL) -> D
     other = F.count_if(lab.isNull() | ~lab.isin(0, 1)).cast("bigint")
     out = df.groupBy(*keys).agg(down.alias("n_down"), up.alias("n_up"), other.alias("n_null"))
     both = F.col("n_up") + F.col("n_down")
-    return out.withColumn("up_share", F.when(both > 0, F.col("n_up") / both))
+    return out.withColumn("up_share", F.when(both > 0, F.try_divide(F.col("n_up"), both)))
 
 
 def class_scatter(df: DataFrame, x: str = "InterestRate", y: str = "ExchangeRate", label: str = LABEL,

@@ -64,7 +64,7 @@ def direction_summary(pred: DataFrame, model: str) -> DataFrame:
     )
     return row.select(
         F.lit(model).alias("model"), "n_test", "hold_or_buy", "sell_or_avoid", "tn", "fp", "fn", "tp",
-        ((F.col("tn") + F.col("tp")) / F.col("n_test")).alias("accuracy"),
+        F.try_divide(F.col("tn") + F.col("tp"), F.col("n_test")).alias("accuracy"),
     )
 
 

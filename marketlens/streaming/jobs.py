@@ -125,7 +125,7 @@ def stream_score_evaluation(spark: SparkSession, folder: str, work_dir: str, pat
     rows = _distinct_direction_scores(spark, folder, pattern, max_files_per_trigger)
     run_to_end(rows, handle, f"{work_dir}/checkpoint")
     out = totals.latest()
-    return out.select("run_id", "model", "tn", "fp", "fn", "tp", (F.col("hits") / F.col("n")).alias("accuracy"))
+    return out.select("run_id", "model", "tn", "fp", "fn", "tp", F.try_divide(F.col("hits"), F.col("n")).alias("accuracy"))
 
 
 def stream_quote_validation_counts(spark: SparkSession, folder: str, work_dir: str, pattern: str = "*.parquet",
