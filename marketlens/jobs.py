@@ -599,3 +599,42 @@ def stream_quote_validation_counts(spark: SparkSession, tables_dir: str) -> Data
 
     work = new_work_dir(spark, "stream_quote_validation_counts")
     return streams.stream_quote_validation_counts(spark, tables_dir, work, pattern="quotes.parquet")
+
+
+# --- further reports ------------------------------------------------------------------
+
+def drop_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted, skipped and rejected line counts per drop file."""
+    _, work = _parsed_drops(spark, tables_dir, "drop_line_counts")
+    return spark.read.parquet(f"{work}/line_counts")
+
+
+def naive_bayes_left_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-ready rows that naive Bayes leaves out because a feature is negative."""
+    return clf.negative_feature_rows(prepared_rows(spark, tables_dir))
+
+
+def indicator_network_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degree and size of each study column in the positive and negative networks."""
+    corr = stats.correlation_matrix(current_bars(spark, tables_dir), PROFILE_COLUMNS)
+    return net.network_degrees(spark, PROFILE_COLUMNS, net.signed_networks(corr))
+
+
+def panel_network_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degree and size of each price column in the positive and negative networks."""
+    df, cols = panel(spark, tables_dir)
+    return net.network_degrees(spark, cols, net.signed_networks(stats.correlation_matrix(df, cols)))
+
+
+def backtest_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four classifiers trained on earlier bars and tested on later ones.
+
+    The cut-off is three quarters of the way through the span of bar times:
+    bars before it train, bars at or after it test, so no model sees a bar
+    later than those it is tested on.
+    """
+    ready = ready_rows(spark, tables_dir)
+    split = study.time_split(ready, "bar_ts", 0.75)
+    prepared = feat.prepare_dataset(split, split_col="split")
+    out = study.Outputs(new_work_dir(spark, "backtest_model_comparison"))
+    return study.direction_model_comparison(spark, prepared, out=out)

@@ -41,6 +41,20 @@ class Outputs:
             self.written[name] = write_result_table(df, f"{self.root}/{name}")
 
 
+def time_split(df: DataFrame, ts_col: str = "bar_ts", train_share: float = 0.75) -> DataFrame:
+    """Adds ``split``: 'train' before the point ``train_share`` through the span of ``ts_col``.
+
+    The span comes from one min/max aggregation; the split is then a plain
+    comparison, so it needs no sort and no shuffle.
+    """
+    micros = F.unix_micros(F.col(ts_col))
+    lo, hi = df.agg(F.min(micros), F.max(micros)).first()
+    if lo is None:
+        return df.withColumn("split", F.lit("train"))
+    cut = lo + int((hi - lo) * train_share)
+    return df.withColumn("split", F.when(micros < F.lit(cut), "train").otherwise("test"))
+
+
 def direction_predictions(prepared: DataFrame, model: str) -> DataFrame:
     """(obs_id, label, prediction, probability) of one classifier on the test rows."""
     if model == "decision_tree":

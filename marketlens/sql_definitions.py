@@ -379,6 +379,27 @@ def _drops_typed_sql() -> str:
 LOAD_QUOTE_DROPS = _drops_typed_sql()
 QUARANTINE_QUOTE_LINES = _DROPS_CTE + "SELECT line_id, file_name, line_no, reason, line FROM q WHERE NOT skip AND reason IS NOT NULL"
 
+DROP_LINE_COUNTS = _DROPS_CTE + """SELECT file_name,
+  count(CASE WHEN NOT skip AND reason IS NULL THEN 1 END)::BIGINT AS accepted,
+  count(CASE WHEN skip THEN 1 END)::BIGINT AS skipped,
+  count(CASE WHEN NOT skip AND reason IS NOT NULL THEN 1 END)::BIGINT AS rejected
+FROM q GROUP BY file_name"""
+NAIVE_BAYES_LEFT_OUT = f"WITH {PREPARED_CTE} SELECT obs_id, split, features FROM prep WHERE list_min(features) < 0"
+
+
+def _degrees(networks_sql: str, cols) -> str:
+    names = ", ".join(f"'{c}'" for c in cols)
+    return f"""WITH e AS ({networks_sql}), ends AS (SELECT graph, src AS node FROM e UNION ALL SELECT graph, dst FROM e),
+d AS (SELECT graph, node, count(*) AS degree FROM ends GROUP BY graph, node),
+nodes AS (SELECT g.graph, n.node FROM (SELECT unnest(['positive', 'negative']) AS graph) g, (SELECT unnest([{names}]) AS node) n)
+SELECT nodes.graph, nodes.node, coalesce(degree, 0)::BIGINT AS degree,
+       (coalesce(degree, 0) * coalesce(degree, 0) * coalesce(degree, 0))::BIGINT AS size
+FROM nodes LEFT JOIN d ON nodes.graph = d.graph AND nodes.node = d.node"""
+
+
+INDICATOR_NETWORK_DEGREES = _degrees(INDICATOR_NETWORK, PROFILE_COLUMNS)
+PANEL_NETWORK_DEGREES = _degrees(PANEL_NETWORK, PANEL_COLUMNS)
+
 ORACLES: dict[str, str] = {
     "current_quotes": CURRENT_QUOTES,
     "model_ready_quotes": MODEL_READY_QUOTES,
@@ -443,4 +464,8 @@ ORACLES: dict[str, str] = {
     "stream_recommendation_counts": RECOMMENDATION_COUNTS,
     "stream_score_evaluation": STREAM_SCORE_EVALUATION,
     "stream_quote_validation_counts": STREAM_QUOTE_VALIDATION_COUNTS,
+    "drop_line_counts": DROP_LINE_COUNTS,
+    "naive_bayes_left_out": NAIVE_BAYES_LEFT_OUT,
+    "indicator_network_degrees": INDICATOR_NETWORK_DEGREES,
+    "panel_network_degrees": PANEL_NETWORK_DEGREES,
 }
