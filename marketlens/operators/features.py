@@ -17,6 +17,12 @@ from marketlens.columns import LABEL, MEASURES, REGRESSION_FEATURES
 from marketlens.functions import feature_array, hash_split, l1_normalized, unit_hash
 
 
+def model_inputs(df: DataFrame, feature_cols: Sequence[str] = MEASURES, target: str = LABEL,
+                 id_col: str = "obs_id") -> DataFrame:
+    """(id, features..., target): only the model's columns, as a projection the scan can prune to."""
+    return df.select(id_col, *feature_cols, target)
+
+
 def assemble_features(df: DataFrame, cols: Sequence[str] = MEASURES, id_col: str = "obs_id",
                       out: str = "features") -> DataFrame:
     """(id, features): the raw columns packed in order into an array of doubles."""

@@ -111,13 +111,18 @@ def validate_quotes(quotes: DataFrame) -> DataFrame:
     return quote_rule_breaks(quotes).distinct()
 
 
-def preview_quotes(quotes: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` delivered rows with the smallest ``obs_id``, exact repeats once.
+def preview(df: DataFrame, id_col: str = "obs_id", n: int = 10) -> DataFrame:
+    """The rows with the ``n`` smallest ids, exact repeats (same id) once.
 
     ``dense_rank() <= n`` lets Spark keep only each partition's first ``n`` ids
     before the single final ordering step, so the final task sees a handful of
     rows whatever the table size.
     """
-    rank = F.dense_rank().over(Window.orderBy("obs_id"))
-    head = quotes.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
-    return head.dropDuplicates(["obs_id"]).select(*quotes.columns)
+    rank = F.dense_rank().over(Window.orderBy(id_col))
+    head = df.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
+    return head.dropDuplicates([id_col]).select(*df.columns)
+
+
+def preview_quotes(quotes: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` delivered quote rows with the smallest ``obs_id``."""
+    return preview(quotes, "obs_id", n)

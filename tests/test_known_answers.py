@@ -206,3 +206,44 @@ def test_rmse_and_mae(spark):
     pred = _predictions(spark, [(10, 11), (20, 18), (30, 30), (40, 45)])
     r = ev.regression_errors(pred).first()
     assert r.rmse == pytest.approx(2.738613, abs=1e-6) and r.mae == pytest.approx(2.0)
+
+
+def test_csv_scan_with_and_without_schema(spark, work_dir):
+    from marketlens.sources.sinks import write_result_table
+    from marketlens.sources.tables import csv_scan
+
+    df = spark.createDataFrame([(1, 2.5, "x"), (2, None, "y")], "Volume long, Close double, ticker string")
+    path = write_result_table(df, f"{work_dir}/csv", "csv")
+    inferred = csv_scan(spark, path)
+    assert dict(inferred.dtypes) == {"Volume": "int", "Close": "double", "ticker": "string"}
+    typed = csv_scan(spark, path, "Volume long, Close double, ticker string")
+    assert sorted(typed.collect()) == sorted(df.collect())
+
+
+def test_batch_score_adds_prediction_and_probability(spark):
+    prepared = _prepared(spark, [1, 2, 8, 9], [0, 0, 1, 1])
+    model = clf.fit_decision_tree(clf.train_rows(prepared))
+    out = clf.batch_score(model, clf.test_rows(prepared))
+    assert {"prediction", "probability"} <= set(out.columns) and "_vec" not in out.columns
+    assert all(len(r.probability) == 2 for r in out.collect())
+
+
+def test_time_split_trains_only_on_earlier_bars(spark):
+    import datetime as dt
+
+    from marketlens.plans.study import time_split
+
+    base = dt.datetime(2020, 1, 1)
+    rows = [(i, base + dt.timedelta(days=i)) for i in range(40)]
+    df = time_split(spark.createDataFrame(rows, "obs_id long, bar_ts timestamp"), "bar_ts", 0.75)
+    agg = {r.split: (r.lo, r.hi, r.n) for r in df.groupBy("split").agg(
+        F.min("bar_ts").alias("lo"), F.max("bar_ts").alias("hi"), F.count("*").alias("n")).collect()}
+    assert agg["train"][1] < agg["test"][0] and agg["train"][2] + agg["test"][2] == 40
+
+
+def test_preview_keeps_smallest_ids_once(spark):
+    from marketlens.operators.quotes import preview
+
+    rows = [(i % 7, f"r{i % 7}") for i in range(30)]
+    out = preview(spark.createDataFrame(rows, "obs_id long, v string").repartition(4), "obs_id", 3)
+    assert sorted(r.obs_id for r in out.collect()) == [0, 1, 2]
