@@ -638,3 +638,10 @@ def backtest_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     prepared = feat.prepare_dataset(split, split_col="split")
     out = study.Outputs(new_work_dir(spark, "backtest_model_comparison"))
     return study.direction_model_comparison(spark, prepared, out=out)
+
+
+def approx_knn_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the exact two nearest training rows that the approximate search finds."""
+    rows = _knn_rows(spark, tables_dir)
+    test, train = rows.filter(F.col("split") == "test"), rows.filter(F.col("split") == "train")
+    return neighbors.neighbour_recall(neighbors.approx_knn_join(test, train, 2), neighbors.knn_join(test, train, 2))
