@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 class PrincipalComponents:
     eigenvalues: np.ndarray  # all d eigenvalues, descending
     components: np.ndarray  # d x k loadings, column i is component i + 1
+    n_rows: int = 0  # rows the covariance was computed from
 
     @property
     def explained_ratio(self) -> np.ndarray:
@@ -26,7 +27,12 @@ class PrincipalComponents:
 
 
 def covariance_matrix(df: DataFrame, features: str = "features", d: int | None = None) -> np.ndarray:
-    """Sample covariance of the elements of an array column, as a d x d array.
+    """Sample covariance of the elements of an array column, as a d x d array."""
+    return covariance_and_count(df, features, d)[0]
+
+
+def covariance_and_count(df: DataFrame, features: str = "features", d: int | None = None) -> tuple[np.ndarray, int]:
+    """Sample covariance of an array column's elements and the number of rows.
 
     Each row yields its d(d+1)/2 element pairs inside the scan stage; a grouped
     co-moment aggregation combines them map-side, so d(d+1)/2 small results
@@ -37,16 +43,18 @@ def covariance_matrix(df: DataFrame, features: str = "features", d: int | None =
     first = df.select(F.col(features).alias("_v")).select("_v", F.posexplode("_v").alias("_i", "_a"))
     rest = F.posexplode(F.slice("_v", F.col("_i") + 1, F.lit(d) - F.col("_i"))).alias("_jj", "_b")
     cells = first.select("_i", "_a", rest)
-    rows = cells.groupBy("_i", (F.col("_i") + F.col("_jj")).alias("_j")).agg(F.covar_samp("_a", "_b").alias("c"))
-    cov = np.zeros((d, d))
+    rows = cells.groupBy("_i", (F.col("_i") + F.col("_jj")).alias("_j")).agg(
+        F.covar_samp("_a", "_b").alias("c"), F.count(F.lit(1)).alias("n"))
+    cov, n = np.zeros((d, d)), 0
     for r in rows.collect():
         cov[r["_i"], r["_j"]] = cov[r["_j"], r["_i"]] = r["c"]
-    return cov
+        n = max(n, r["n"])
+    return cov, n
 
 
 def fit_pca(df: DataFrame, features: str = "features", k: int = 2, d: int | None = None) -> PrincipalComponents:
     """Top-k unit eigenvectors of the covariance, each with its largest-magnitude entry positive."""
-    cov = covariance_matrix(df, features, d)
+    cov, n = covariance_and_count(df, features, d)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     values, vectors = values[order], vectors[:, order]
@@ -54,7 +62,7 @@ def fit_pca(df: DataFrame, features: str = "features", k: int = 2, d: int | None
     for i in range(k):
         if comps[np.argmax(np.abs(comps[:, i])), i] < 0:
             comps[:, i] = -comps[:, i]
-    return PrincipalComponents(values, comps)
+    return PrincipalComponents(values, comps, n)
 
 
 def project(df: DataFrame, pcs: PrincipalComponents, features: str = "features", id_col: str = "obs_id",

@@ -7,6 +7,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.fitting import sized_for_fitting
+
 SEED = 42
 
 
@@ -37,7 +39,7 @@ def fit_and_score(estimator, prepared: DataFrame, features: str = "features", ta
     """(id, actual, prediction) for test rows of a model fitted on train rows."""
     train = prepared.filter(F.col("split") == "train")
     test = prepared.filter(F.col("split") == "test")
-    model = estimator.fit(_vectors(train, features))
+    model = estimator.fit(_vectors(sized_for_fitting(train, features), features))
     scored = model.transform(_vectors(test, features))
     return scored.select(id_col, F.col(target).alias("actual"), "prediction")
 
