@@ -63,31 +63,44 @@ def header_layouts(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") == 1).select("file_name", names.alias("_names"), ok.alias("_ok"))
 
 
+def _unquote(f: Column) -> Column:
+    """Trim spaces, then remove one pair of enclosing double quotes."""
+    t = F.trim(f)
+    quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
+    return F.when(quoted, F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
+
+
 def _field(f: Column) -> Column:
-    unquoted = F.regexp_replace(F.trim(f), '^"(.*)"$', "$1")
-    return F.when(F.lower(unquoted).isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(unquoted)
+    return F.when(F.lower(f).isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(f)
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every non-header line with its status, reason and typed values.
 
     status is 'accepted', 'rejected' or 'skipped'; ``headers`` comes from
-    :func:`header_layouts` (for a stream, all headers seen so far).
+    :func:`header_layouts` (for a stream, all headers seen so far). Each stage
+    is its own projection, so every field is cut, unquoted and looked up once
+    per line.
     """
     clean = _without_cr(F.col("line"))
     data = lines.filter(F.col("line_no") != 1).select(
         "line_id", "file_name", "line_no", "line",
-        F.transform(F.split(clean, ",", -1), _field).alias("_f"),
+        F.transform(F.transform(F.split(clean, ",", -1), _unquote), _field).alias("_f"),
         ((F.trim(clean) == "") | clean.startswith("#")).alias("_skip"),
     )
     joined = data.join(headers, "file_name", "left")
-    raw = {}
+    raw_cols = []
     for c in DROP_COLUMNS:
         pos = F.array_position(F.col("_names"), F.lit(c)).cast("int")
-        raw[c] = F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
-    date_val = F.try_to_timestamp(raw["Date"], F.lit("yyyy-MM-dd")).cast("date")
+        raw_cols.append(F.when(pos > 0, F.try_element_at(F.col("_f"), pos)).alias(f"_r_{c}"))
+    staged = joined.select(
+        "line_id", "file_name", "line_no", "line", "_skip", F.coalesce(F.col("_ok"), F.lit(False)).alias("_ok"),
+        (F.size("_f") == F.size("_names")).alias("_count_ok"), *raw_cols,
+    )
+    raw = {c: F.col(f"_r_{c}") for c in DROP_COLUMNS}
+    staged = staged.withColumn("_date", F.try_to_timestamp(raw["Date"], F.lit("yyyy-MM-dd")).cast("date"))
     checks = [
-        raw["Date"].isNull() | (raw["Date"].rlike(DATE_PATTERN) & date_val.isNotNull()),
+        raw["Date"].isNull() | (raw["Date"].rlike(DATE_PATTERN) & F.col("_date").isNotNull()),
         raw["Volume"].isNull() | (raw["Volume"].rlike(INTEGER_PATTERN) & raw["Volume"].try_cast("bigint").isNotNull()),
         raw[LABEL].isNull() | raw[LABEL].rlike(LABEL_PATTERN),
     ]
@@ -95,17 +108,16 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     values_ok = checks[0]
     for c in checks[1:]:
         values_ok = values_ok & c
-    header_ok = F.coalesce(F.col("_ok"), F.lit(False))
-    count_ok = F.size("_f") == F.size("_names")
     reason = (
         F.when(F.col("_skip"), F.lit(None))
-        .when(~header_ok, F.lit("bad_header"))
-        .when(~count_ok, F.lit("field_count"))
+        .when(~F.col("_ok"), F.lit("bad_header"))
+        .when(~F.col("_count_ok"), F.lit("field_count"))
         .when(~values_ok, F.lit("bad_value"))
     )
-    status = F.when(F.col("_skip"), "skipped").when(reason.isNull(), "accepted").otherwise("rejected")
+    judged = staged.withColumn("reason", reason)
+    status = F.when(F.col("_skip"), "skipped").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     typed = [
-        date_val.alias("trade_date"),
+        F.col("_date").alias("trade_date"),
         F.upper(F.trim(raw["Ticker"])).alias("ticker"),
         *[
             (raw[c].try_cast("bigint") if c == "Volume" else raw[c].try_cast("double")).alias(c)
@@ -113,9 +125,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         ],
         raw[LABEL].try_cast("int").alias(LABEL),
     ]
-    return joined.select(
-        "line_id", "file_name", "line_no", "line", status.alias("status"), reason.alias("reason"), *typed
-    )
+    return judged.select("line_id", "file_name", "line_no", "line", status.alias("status"), "reason", *typed)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
