@@ -450,8 +450,8 @@ def _knn_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ready = ready_rows(spark, tables_dir)
     rows = ready.select(
         "obs_id", feature_array(MEASURES).alias("features"), F.col("LABEL").cast("double").alias("label")
-    )
-    return feat.exact_split(rows, "obs_id", 0.25, 0).checkpoint()
+    ).checkpoint()
+    return feat.exact_split(rows, "obs_id", 0.25, 0)
 
 
 def knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
