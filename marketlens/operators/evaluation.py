@@ -198,8 +198,8 @@ def evaluation_report(scores: DataFrame) -> DataFrame:
     """One row per (run_id, model) of delivered predictions, direction or close.
 
     Direction runs get recommendation counts over all their rows and fp, fn and
-    accuracy over scored rows; close runs get rmse and mae. A metric over zero
-    rows is NULL.
+    accuracy over scored rows (rows with both values); close runs get rmse and
+    mae. A metric over zero rows is NULL.
     """
     rows = distinct_scores(scores, None, ["run_id", "model", "task", "actual", "prediction"])
     a, p = F.col("actual"), F.col("prediction")
@@ -224,8 +224,8 @@ def evaluation_report(scores: DataFrame) -> DataFrame:
         "run_id", "model", "task", "n", "n_scored",
         F.when(d, F.col("_hold")).alias("hold_or_buy"),
         F.when(d, F.col("n") - F.col("_hold")).cast("bigint").alias("sell_or_avoid"),
-        F.when(d, F.col("_fp")).alias("fp"),
-        F.when(d, F.col("_fn")).alias("fn"),
+        F.when(d & has_scored, F.col("_fp")).alias("fp"),
+        F.when(d & has_scored, F.col("_fn")).alias("fn"),
         F.when(d & has_scored, F.try_divide(F.col("_hits"), F.col("n_scored"))).alias("accuracy"),
         F.when(c & has_scored, F.sqrt("_mse")).alias("rmse"),
         F.when(c & has_scored, F.col("_mae")).alias("mae"),

@@ -177,8 +177,8 @@ g AS (SELECT run_id, model, first(task) AS task, count(*) AS n,
 SELECT run_id, model, task, n::BIGINT AS n, n_scored::BIGINT AS n_scored,
   CASE WHEN task = 'direction' THEN hold END::BIGINT AS hold_or_buy,
   CASE WHEN task = 'direction' THEN n - hold END::BIGINT AS sell_or_avoid,
-  CASE WHEN task = 'direction' THEN fp END::BIGINT AS fp,
-  CASE WHEN task = 'direction' THEN fn END::BIGINT AS fn,
+  CASE WHEN task = 'direction' AND n_scored > 0 THEN fp END::BIGINT AS fp,
+  CASE WHEN task = 'direction' AND n_scored > 0 THEN fn END::BIGINT AS fn,
   CASE WHEN task = 'direction' AND n_scored > 0 THEN hits / n_scored END AS accuracy,
   CASE WHEN task = 'close' AND n_scored > 0 THEN sqrt(mse) END AS rmse,
   CASE WHEN task = 'close' AND n_scored > 0 THEN mae END AS mae
