@@ -2,10 +2,10 @@
 
 All statistics skip NULL and NaN per column (NaN is mapped to NULL first).
 Moments and correlations are single-pass grouped aggregations with partial
-aggregation on every task. Exact quartiles rank each column's distinct values
-with a running count, which is bounded by the number of distinct values, not
-rows, and spills to disk; ``approx_summary_stats`` offers bounded-memory
-sketches for tables too large for that.
+aggregation on every task. Exact quartiles rank distinct values across
+range partitions with per-partition offsets, so even a group holding a large
+share of the rows is spread over many tasks; ``approx_summary_stats`` offers a
+single pass with bounded-memory sketches.
 """
 
 from __future__ import annotations
@@ -46,25 +46,43 @@ def _all_columns(df: DataFrame, cols: Sequence[str], keys: Sequence[str], stats_
     return grid.join(stats_df, [*keys, "column"], "left")
 
 
+def value_ranks(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """(group..., value, _c, _start, _end, _n): each distinct value's rank span in its group.
+
+    ``_start`` and ``_end`` are the 0-based ranks of the value's first and last
+    copy and ``_n`` the group's value count. The distinct values are
+    range-partitioned across the cluster (and checkpointed, so partition ids
+    are fixed); running counts are taken inside each partition and offset by
+    the counts of the group's earlier partitions. A group with a large share
+    of all rows spreads over many partitions, so no task holds a whole group.
+    """
+    dv = values.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("_c"))
+    tagged = dv.repartitionByRange(*group, "value").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("_pid", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_lcum", F.sum("_c").over(inside))
+    totals = tagged.groupBy("_pid", *group).agg(F.sum("_c").alias("_t"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", *group,
+        F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy(*group)).alias("_n"),
+    )
+    ranked = local.join(offsets, ["_pid", *group])
+    cum = F.col("_off") + F.col("_lcum")
+    return ranked.select(*group, "value", "_c", (cum - F.col("_c")).alias("_start"), (cum - 1).alias("_end"), "_n")
+
+
 def exact_quantiles(values: DataFrame, keys: Sequence[str] = (), qs: Sequence[float] = QUARTILES,
                     names: Sequence[str] = _QNAMES) -> DataFrame:
     """(keys..., column, <name per q>) by linear interpolation at q * (n - 1).
 
-    ``values`` is (keys..., column, value). Distinct values are counted first,
-    then a running count over them in value order locates the two ranks that
-    bracket each position.
+    ``values`` is (keys..., column, value). Each distinct value knows the span
+    of ranks it covers (:func:`value_ranks`); the two values whose spans hold
+    floor(q(n-1)) and ceil(q(n-1)) are picked by one grouped aggregation.
     """
     group = [*keys, "column"]
-    dv = values.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group)
-    ranked = dv.select(
-        *group, "value", "_c",
-        F.sum("_c").over(ordered).alias("_cum"),
-        F.sum("_c").over(whole).alias("_n"),
-    )
-    start = F.col("_cum") - F.col("_c")
-    end = F.col("_cum") - 1
+    ranked = value_ranks(values, group)
+    start, end = F.col("_start"), F.col("_end")
     aggs = [F.first("_n").alias("_n")]
     for i, q in enumerate(qs):
         pos = (F.col("_n") - 1) * F.lit(q)

@@ -247,3 +247,19 @@ def test_preview_keeps_smallest_ids_once(spark):
     rows = [(i % 7, f"r{i % 7}") for i in range(30)]
     out = preview(spark.createDataFrame(rows, "obs_id long, v string").repartition(4), "obs_id", 3)
     assert sorted(r.obs_id for r in out.collect()) == [0, 1, 2]
+
+
+def test_quartiles_of_a_hot_group_spread_over_partitions(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    hot = rng.integers(0, 500, 3000).astype(float)
+    cold = rng.normal(10, 2, 40).round(2)
+    rows = [("HOT", float(v)) for v in hot] + [("COLD", float(v)) for v in cold]
+    df = spark.createDataFrame(rows, "ticker string, x double").repartition(6)
+    out = {r.ticker: r for r in stats.summary_stats(df, ["x"], keys=["ticker"], with_n=True).collect()}
+    for name, vals in (("HOT", hot), ("COLD", cold)):
+        want = np.quantile(vals, [0.25, 0.5, 0.75])
+        got = out[name]
+        assert (got.p25, got.p50, got.p75) == pytest.approx(tuple(want), rel=1e-12)
+        assert got.n == len(vals)
