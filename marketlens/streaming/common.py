@@ -27,15 +27,16 @@ def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def run_to_end(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_end(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "append") -> None:
     """Process every file available now through ``handler``, then stop.
 
     The checkpoint records which files each batch read and which batches
     finished; running again with the same checkpoint picks up only new files,
     and re-runs a batch that had not finished.
     """
-    query = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (df.writeStream.outputMode(output_mode).foreachBatch(handler)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -81,3 +82,24 @@ class RunningTotals:
         snaps = self.spark.read.parquet(self.root)
         last = snaps.agg(F.max("batch_id")).first()[0]
         return snaps.filter(F.col("batch_id") == last).drop("batch_id")
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """A streaming aggregation by ``keys`` that tells new keys from repeats.
+
+    Every micro-batch stamps its rows with the batch time; the aggregation
+    keeps the first and last stamp per key (plus ``carry`` columns, equal on
+    all copies). Run it in update mode: a row whose first and last stamps are
+    equal was seen for the first time in that batch (see :func:`new_keys`).
+    Unlike a plain de-duplication, the aggregation combines copies map-side,
+    so a key with a very large number of copies does not load one task.
+    """
+    stamped = stream.withColumn("_seen", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(
+        F.min("_seen").alias("_first"), F.max("_seen").alias("_last"), *[F.first(c).alias(c) for c in carry]
+    )
+
+
+def new_keys(batch: DataFrame) -> DataFrame:
+    """The rows of an update-mode batch of :func:`first_sightings` that are new keys."""
+    return batch.filter(F.col("_first") == F.col("_last")).drop("_first", "_last")

@@ -16,7 +16,15 @@ from marketlens.operators.evaluation import confusion_aggs, recommendation_aggs
 from marketlens.operators.quotes import quote_rule_breaks
 from marketlens.sources import quote_drops as drops
 from marketlens.storage import BarTable
-from marketlens.streaming.common import RunningTotals, read_batches, read_stream, run_to_end, write_batch
+from marketlens.streaming.common import (
+    RunningTotals,
+    first_sightings,
+    new_keys,
+    read_batches,
+    read_stream,
+    run_to_end,
+    write_batch,
+)
 
 _TYPED_SCHEMA = (
     "line_id bigint, file_name string, trade_date date, ticker string, "
@@ -86,11 +94,11 @@ _REC_SCHEMA = "run_id string, model string, hold_or_buy bigint, sell_or_avoid bi
 _EVAL_SCHEMA = "run_id string, model string, n bigint, hits bigint, tn bigint, fp bigint, fn bigint, tp bigint"
 
 
-def _distinct_direction_scores(spark, folder, pattern, max_files_per_trigger) -> DataFrame:
-    """Direction scores with repeated score_ids dropped across batches (streaming state)."""
+def _direction_sightings(spark, folder, pattern, max_files_per_trigger) -> DataFrame:
+    """Direction scores aggregated by score_id across batches (streaming state)."""
     scores = read_stream(spark, folder, pattern, max_files_per_trigger)
     rows = scores.filter(F.col("task") == "direction").select("score_id", "run_id", "model", "actual", "prediction")
-    return rows.dropDuplicates(["score_id"])
+    return first_sightings(rows, ["score_id"], ["run_id", "model", "actual", "prediction"])
 
 
 def stream_recommendation_counts(spark: SparkSession, folder: str, work_dir: str, pattern: str = "*.parquet",
@@ -99,10 +107,10 @@ def stream_recommendation_counts(spark: SparkSession, folder: str, work_dir: str
     totals = RunningTotals(spark, f"{work_dir}/counts", ["run_id", "model"], ["hold_or_buy", "sell_or_avoid"], _REC_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals.add(batch.groupBy("run_id", "model").agg(*recommendation_aggs()), batch_id)
+        totals.add(new_keys(batch).groupBy("run_id", "model").agg(*recommendation_aggs()), batch_id)
 
-    rows = _distinct_direction_scores(spark, folder, pattern, max_files_per_trigger)
-    run_to_end(rows, handle, f"{work_dir}/checkpoint")
+    rows = _direction_sightings(spark, folder, pattern, max_files_per_trigger)
+    run_to_end(rows, handle, f"{work_dir}/checkpoint", output_mode="update")
     return totals.latest()
 
 
@@ -114,7 +122,7 @@ def stream_score_evaluation(spark: SparkSession, folder: str, work_dir: str, pat
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = batch.filter(F.col("actual").isNotNull() & F.col("prediction").isNotNull())
+        scored = new_keys(batch).filter(F.col("actual").isNotNull() & F.col("prediction").isNotNull())
         counts = scored.groupBy("run_id", "model").agg(
             F.count(F.lit(1)).cast("bigint").alias("n"),
             F.count_if(F.col("actual") == F.col("prediction")).cast("bigint").alias("hits"),
@@ -122,8 +130,8 @@ def stream_score_evaluation(spark: SparkSession, folder: str, work_dir: str, pat
         )
         totals.add(counts, batch_id)
 
-    rows = _distinct_direction_scores(spark, folder, pattern, max_files_per_trigger)
-    run_to_end(rows, handle, f"{work_dir}/checkpoint")
+    rows = _direction_sightings(spark, folder, pattern, max_files_per_trigger)
+    run_to_end(rows, handle, f"{work_dir}/checkpoint", output_mode="update")
     out = totals.latest()
     return out.select("run_id", "model", "tn", "fp", "fn", "tp", F.try_divide(F.col("hits"), F.col("n")).alias("accuracy"))
 
@@ -132,19 +140,19 @@ def stream_quote_validation_counts(spark: SparkSession, folder: str, work_dir: s
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of distinct obs_ids breaking each validation rule.
 
-    Only flagged (obs_id, rule) pairs enter the de-duplication state, so the
-    state grows with the rule breaks, not with all delivered rows.
+    Only flagged (obs_id, rule) pairs enter the streaming state, so the state
+    grows with the rule breaks, not with all delivered rows.
     """
     totals = RunningTotals(spark, f"{work_dir}/counts", ["rule"], ["n"], "rule string, n bigint")
     quarantine = f"{work_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.persist()
+        flagged = new_keys(batch).persist()
         write_batch(flagged, quarantine, batch_id)
         totals.add(flagged.groupBy("rule").agg(F.count(F.lit(1)).cast("bigint").alias("n")), batch_id)
         flagged.unpersist()
 
     quotes = read_stream(spark, folder, pattern, max_files_per_trigger)
-    flagged = quote_rule_breaks(quotes).dropDuplicates(["obs_id", "rule"])
-    run_to_end(flagged, handle, f"{work_dir}/checkpoint")
+    flagged = first_sightings(quote_rule_breaks(quotes), ["obs_id", "rule"])
+    run_to_end(flagged, handle, f"{work_dir}/checkpoint", output_mode="update")
     return totals.latest()

@@ -78,3 +78,16 @@ def test_arrival_day_merges_resume_and_repeat_idempotently(spark, data_root, wor
     table.merge(quotes.limit(300), tag="replay")
     assert differences(rows_of_spark(table.read()), want) == []
     assert differences(rows_of_spark(current_quotes(quotes)), want) == []
+
+
+@pytest.mark.parametrize("run, table, sort_by, sql", [CASES[2], CASES[3], CASES[4]], ids=["recommendations", "evaluation", "validation"])
+def test_copies_arriving_in_a_later_batch_count_once(spark, data_root, work_dir, run, table, sort_by, sql):
+    tables = f"{data_root}/{FOLDER}"
+    root = work_dir.replace("file:", "")
+    source = f"{root}/source"
+    os.makedirs(source)
+    paths = split_into_files(f"{tables}/{table}.parquet", source, sort_by, 3)
+    # The first file is delivered again after the others, as a re-sent drop.
+    pq.write_table(pq.read_table(paths[0]), f"{source}/part-999.parquet")
+    got = rows_of_spark(run(spark, source, f"{root}/job", max_files_per_trigger=1))
+    assert differences(got, rows_of_sql(duckdb_for(tables), sql)) == []
