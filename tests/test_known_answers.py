@@ -263,3 +263,10 @@ def test_quartiles_of_a_hot_group_spread_over_partitions(spark):
         got = out[name]
         assert (got.p25, got.p50, got.p75) == pytest.approx(tuple(want), rel=1e-12)
         assert got.n == len(vals)
+
+
+def test_logistic_regression_on_separable_rows_still_separates(spark):
+    prepared = _prepared(spark, [1, 2, 8, 9], [0, 0, 1, 1])
+    pred = clf.logistic_direction(prepared).collect()
+    assert all(r.prediction == r.label for r in pred)
+    assert all(abs(sum(r.probability) - 1) < 1e-12 for r in pred)
