@@ -206,8 +206,9 @@ def evaluation_report(scores: DataFrame) -> DataFrame:
     scored = a.isNotNull() & p.isNotNull()
     n_scored = _count_if(scored)
     diff = F.when(scored, a - p)
-    base = rows.groupBy("run_id", "model").agg(
-        F.first("task").alias("task"),
+    # A model belongs to one task, so grouping by it as well keeps one row per
+    # (run_id, model) and lets Spark use a hash aggregation.
+    base = rows.groupBy("run_id", "model", "task").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         n_scored.alias("n_scored"),
         _count_if(p == 1).alias("_hold"),

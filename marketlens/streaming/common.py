@@ -88,16 +88,15 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], carry: Sequence[str]
     """A streaming aggregation by ``keys`` that tells new keys from repeats.
 
     Every micro-batch stamps its rows with the batch time; the aggregation
-    keeps the first and last stamp per key (plus ``carry`` columns, equal on
-    all copies). Run it in update mode: a row whose first and last stamps are
+    keeps the first and last stamp per key. ``carry`` columns are equal on all
+    copies of a key, so they join the grouping, which keeps the aggregation
+    hash-based. Run it in update mode: a row whose first and last stamps are
     equal was seen for the first time in that batch (see :func:`new_keys`).
     Unlike a plain de-duplication, the aggregation combines copies map-side,
     so a key with a very large number of copies does not load one task.
     """
     stamped = stream.withColumn("_seen", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(
-        F.min("_seen").alias("_first"), F.max("_seen").alias("_last"), *[F.first(c).alias(c) for c in carry]
-    )
+    return stamped.groupBy(*keys, *carry).agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
 
 
 def new_keys(batch: DataFrame) -> DataFrame:
