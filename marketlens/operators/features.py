@@ -80,7 +80,7 @@ def frequency_ranks(df: DataFrame, col: str) -> DataFrame:
     text ascending, compared as strings (so 10 comes before 2). The distinct
     values are range-sorted across the cluster and ranked with per-partition
     offsets, so no single task or the Spark driver holds them all; only one
-    count per sorted partition reaches the driver.
+    count per sorted partition reaches the Spark driver.
     """
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).count()
     ordered = (

@@ -1,4 +1,4 @@
-"""Learned jobs on the smallest tables, checked against brute-force references and their laws."""
+"""Learned jobs on the smallest tables, checked against brute-force versions and their laws."""
 
 import numpy as np
 import pytest
