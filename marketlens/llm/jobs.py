@@ -9,8 +9,13 @@ from marketlens.llm.chat_format import format_chats, read_loss, read_turns
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.line_dedup import drop_shared_lines
 from marketlens.llm.line_rules import line_quality
+from marketlens.llm.near_dedup import Likeness, near_duplicates
+from marketlens.llm.packing import pack_documents
 from marketlens.llm.source_mix import mix_sources
+from marketlens.llm.token_files import read_digests, write_token_files
+from marketlens.llm.tokens import tokenizer_json
 from marketlens.sources.tables import read_table
+from marketlens.workspace import new_work_dir
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +51,21 @@ def chat_digests(records: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.char_length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"), "layout")
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the token ids of every document in id order, and reads place, count and checksum back."""
+    path = new_work_dir(spark, "token_files")
+    write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_json())
+    return read_digests(spark, path)
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every token of every document lies in the packed training sequences."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_json())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate component of every document, by four-word shingles."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), Likeness(words=4))

@@ -103,6 +103,8 @@ def line_quality(docs: DataFrame, text: str = "text", rules: LineRules = LineRul
         "__share": F.char_length("__clean") / F.greatest(F.char_length(t), F.lit(1)),
     })
     failed = (F.col("__n") < rules.min_words) | (100 * F.col("__repeat") > rules.max_repeat_percent * F.col("__n"))
+    # The partition id, always at least 0, keeps Spark from copying all of the rules into a filter on the verdict.
+    kept = ~failed & (F.col("__share") >= rules.min_kept_share) & (F.spark_partition_id() >= 0)
     quality = F.struct(
         F.col("__n").alias("n_words"),
         F.char_length(F.array_join("__words", "")).cast("long").alias("word_chars"),
@@ -112,7 +114,7 @@ def line_quality(docs: DataFrame, text: str = "text", rules: LineRules = LineRul
         failed.alias("base_failed"),
         F.col("__clean").alias("clean_text"),
         F.col("__share").alias("kept_share"),
-        (~failed & (F.col("__share") >= rules.min_kept_share)).alias("kept"),
+        kept.alias("kept"),
     )
     return out.withColumn("quality", quality).drop(
         "__text", "__words", "__lines", "__windows", "__ranked", "__filled", "__clean", "__hashes", "__n", "__repeat", "__share")
