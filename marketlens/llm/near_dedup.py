@@ -3,8 +3,8 @@
 Documents with equal shingle sets form a class, and only one of each goes on. Minima of many
 universal hash functions are banded; documents that agree in a whole band share a bucket. No
 bucket is expanded into all its pairs: its members are first compared with the smallest one. Only
-members that end up in another component than that one are then compared with the rest of the
-bucket, so a group of thousands of near copies costs a comparison each, and no link is lost.
+members that end up in another component than that one are then compared with the others of similar
+size in the bucket, so a group of thousands of near copies costs a comparison each, and no link is lost.
 
 Candidates are checked on their signatures, then on their full shingle sets.
 """
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -24,6 +24,8 @@ from marketlens.llm.columns import saved
 from marketlens.llm.shingles import CHUNK_BYTES, mixed, shingle_sets
 from marketlens.llm.tokens import text_chunks
 
+#: Size of the filter on candidate documents, in bits.
+SLOTS = 1 << 26
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
 
 
@@ -73,13 +75,31 @@ def sketches(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[pa.R
                 [c.split()[0] for c in SKETCH.split(", ")])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The full shingle sets of the documents whose slot is set in ``wanted``."""
     for batch in batches:
+        slot = batch.column("slot").to_numpy()
+        batch = batch.filter(pa.array(wanted[slot // 8] >> (slot % 8).astype(np.uint8) & 1 == 1))
         for docs in text_chunks(batch, "text", CHUNK_BYTES):
             sets = [s.tobytes() for s in shingle_sets(docs.column("text"), words)]
             yield pa.RecordBatch.from_arrays([docs.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
+def _slots(ids: DataFrame) -> np.ndarray:
+    """A bit for each of SLOTS hash values, set where an id falls: 8 MB whatever the number of ids."""
+    # The bitmap functions count from 1, in parts of 4096 bytes.
+    value = _slot() + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(value).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
+    bits = np.zeros(SLOTS // 8, np.uint8)
+    for part, data in parts.collect():
+        bits[(part - 1) * 4096:part * 4096] = np.frombuffer(data, np.uint8)
+    return bits
+
+
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+
+
 def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     """The share of equal minima in two signatures."""
     return pa.array([float(np.mean(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8))) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
@@ -99,9 +119,10 @@ def verified(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, like: Liken
     agree = F.arrow_udf(_agreement, DoubleType())("signature_u", "signature_v")
     near = saved(pairs.join(side(one, "u"), "u").join(side(one, "v"), "v").filter(100 * small >= like.percent * large)
                  .filter(agree >= like.percent / 100 - like.slack).select("u", "v", "n_shingles_u", "n_shingles_v"), "near_candidates")
-    wanted = near.select(F.col("u").alias("doc_id")).union(near.select("v")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = saved(texts.select("doc_id", "text").mapInArrow(lambda b: _sets(b, like.words), "doc_id long, shingles binary"), "near_sets")
+    # A fixed-size filter picks the texts where they are read, so no text is shuffled; the joins drop what it lets through.
+    wanted = _slots(near.select(F.col("u").alias("doc_id")).union(near.select("v")))
+    sets = docs.select("doc_id", "text", _slot().alias("slot")).mapInArrow(lambda b: _sets(b, like.words, wanted), "doc_id long, shingles binary")
+    sets = saved(sets, "near_sets").dropDuplicates(["doc_id"])
     both = near.join(side(sets, "u"), "u").join(side(sets, "v"), "v").withColumn(
         "shared", F.arrow_udf(_shared, LongType())("shingles_u", "shingles_v"))
     union = F.col("n_shingles_u") + F.col("n_shingles_v") - F.col("shared")
@@ -143,20 +164,23 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     classes = saved(named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "near_classes")
     ones = saved(named.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near_ones")
 
-    banded = ones.select("doc_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    members = saved(banded.join(buckets.select("band", "first"), "band"), "near_buckets")
+    banded = ones.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    members = saved(banded.join(shared.select("band", "first"), "band"), "near_buckets")
     stars = members.filter("doc_id != first").select(F.col("doc_id").alias("u"), F.col("first").alias("v")).distinct()
     links = verified(stars, texts, ones, like)
     groups = saved(connected_components(links), "near_groups")
 
     # What is still apart from its bucket's first member may link to any other member.
     component = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
-    placed = (members.join(component("doc_id", "c"), "doc_id", "left").join(component("first", "f"), "first", "left")
-              .select("band", "doc_id", "first", F.coalesce("c", "doc_id").alias("c"), F.coalesce("f", "first").alias("f")))
-    apart = placed.filter("c != f").select("band", F.col("doc_id").alias("u"), F.col("c").alias("cu"))
-    rest = placed.filter("doc_id != first").select("band", F.col("doc_id").alias("v"), F.col("c").alias("cv"), (F.col("c") == F.col("f")).alias("main"))
-    others = apart.join(rest, "band").filter("cu != cv and (main or u < v)").select("u", "v").distinct()
+    placed = members.join(component("doc_id", "c"), "doc_id", "left").join(component("first", "f"), "first", "left").select(
+        "band", "doc_id", "first", "n_shingles", F.coalesce("c", "doc_id").alias("c"), F.coalesce("f", "first").alias("f"))
+    placed = saved(placed, "near_placed")
+    apart = placed.filter("c != f").select("band", F.col("doc_id").alias("u"), F.col("c").alias("cu"), F.col("n_shingles").alias("nu"))
+    rest = placed.filter("doc_id != first").select("band", F.col("doc_id").alias("v"), F.col("c").alias("cv"), F.col("n_shingles").alias("nv"),
+                                                   (F.col("c") == F.col("f")).alias("main"))
+    alike = 100 * F.least("nu", "nv") >= like.percent * F.greatest("nu", "nv")
+    others = apart.join(rest, "band").filter(alike & F.expr("cu != cv and (main or u < v)")).select("u", "v").distinct()
     more = verified(others, texts, ones, like)
     groups = saved(connected_components(links.union(more)), "near_groups")
 
