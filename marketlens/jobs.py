@@ -27,6 +27,7 @@ from marketlens.plans import study
 from marketlens.plans.upsert import upsert_by_arrival_day
 from marketlens.sources import quote_drops as drops
 from marketlens.sources.sinks import write_result_table
+from marketlens.storage import is_folder
 from marketlens.sources.tables import read_table
 from marketlens.streaming import jobs as streams
 from marketlens.workspace import new_work_dir
@@ -561,34 +562,45 @@ def upsert_quotes_by_arrival_day(spark: SparkSession, tables_dir: str) -> DataFr
     return upsert_by_arrival_day(spark, quotes(spark, tables_dir), work).read()
 
 
+def _table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The folder to watch and the file names to match for a table kept as one file or as a folder of files."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
 def stream_quote_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the drop lines as a stream; returns the accepted typed rows."""
     work = new_work_dir(spark, "stream_quote_drops")
-    return streams.stream_quote_drops(spark, tables_dir, work, pattern="quote_lines.parquet")
+    folder, pattern = _table_files(spark, tables_dir, "quote_lines")
+    return streams.stream_quote_drops(spark, folder, work, pattern=pattern)
 
 
 def stream_current_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the current bar table from quotes read as a stream."""
     work = new_work_dir(spark, "stream_current_quotes")
-    return streams.stream_current_quotes(spark, tables_dir, work, pattern="quotes.parquet")
+    folder, pattern = _table_files(spark, tables_dir, "quotes")
+    return streams.stream_current_quotes(spark, folder, work, pattern=pattern)
 
 
 def stream_recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running hold-or-buy and sell-or-avoid counts from streamed predictions."""
     work = new_work_dir(spark, "stream_recommendation_counts")
-    return streams.stream_recommendation_counts(spark, tables_dir, work, pattern="model_scores.parquet")
+    folder, pattern = _table_files(spark, tables_dir, "model_scores")
+    return streams.stream_recommendation_counts(spark, folder, work, pattern=pattern)
 
 
 def stream_score_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running confusion counts and accuracy from streamed predictions."""
     work = new_work_dir(spark, "stream_score_evaluation")
-    return streams.stream_score_evaluation(spark, tables_dir, work, pattern="model_scores.parquet")
+    folder, pattern = _table_files(spark, tables_dir, "model_scores")
+    return streams.stream_score_evaluation(spark, folder, work, pattern=pattern)
 
 
 def stream_quote_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of rule breaks from streamed quotes."""
     work = new_work_dir(spark, "stream_quote_validation_counts")
-    return streams.stream_quote_validation_counts(spark, tables_dir, work, pattern="quotes.parquet")
+    folder, pattern = _table_files(spark, tables_dir, "quotes")
+    return streams.stream_quote_validation_counts(spark, folder, work, pattern=pattern)
 
 
 # --- further reports ------------------------------------------------------------------

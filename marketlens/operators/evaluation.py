@@ -94,8 +94,9 @@ def accuracy(pred: DataFrame, keys: Sequence[str] = (), actual: str = "actual",
     counted = pred.filter(_scored(actual, prediction))
     n = F.count(F.lit(1))
     hits = _count_if(F.col(actual) == F.col(prediction))
-    out = counted.groupBy(*keys).agg(n.cast("bigint").alias("n"), F.try_divide(hits, n).alias("accuracy"))
-    return out.withColumn("accuracy_pct", round_half_up(F.col("accuracy") * 100, 1))
+    return counted.groupBy(*keys).agg(
+        n.cast("bigint").alias("n"), F.try_divide(hits, n).alias("accuracy"),
+        round_half_up(F.try_divide(hits * 100.0, n), 1).alias("accuracy_pct"))
 
 
 def confusion_matrix(pred: DataFrame, keys: Sequence[str] = (), actual: str = "actual",

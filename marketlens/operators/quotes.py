@@ -30,14 +30,12 @@ LATE_AFTER_MICROS = 86_400_000_000  # a row is late when it arrives over a day a
 def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys``, the row with the largest (loaded_at, obs_id).
 
-    One grouped ``max`` over a struct ordered by (loaded_at, obs_id): Spark folds
-    repeats and restatements map-side before the shuffle, and the group key is
-    a single bar, so no group grows with a hot ticker.
+    A row number per key, of which Spark keeps the first already before the
+    shuffle. Columns that nobody asks for are not read, and the key is a
+    single bar, so no group grows with a hot ticker.
     """
-    rest = [c for c in df.columns if c not in keys and c not in ("loaded_at", "obs_id")]
-    winner = F.max(F.struct("loaded_at", "obs_id", *rest)).alias("v")
-    picked = df.groupBy(*keys).agg(winner)
-    return picked.select(*keys, "v.loaded_at", "v.obs_id", *[f"v.{c}" for c in rest])
+    latest_first = Window.partitionBy(*keys).orderBy(F.col("loaded_at").desc(), F.col("obs_id").desc())
+    return df.withColumn("_version", F.row_number().over(latest_first)).filter("_version = 1").drop("_version")
 
 
 def current_quotes(quotes: DataFrame) -> DataFrame:

@@ -138,6 +138,8 @@ def pair_correlation(a: Column, b: Column) -> tuple[Column, Column]:
 
     Built on Spark's numerically stable co-moment aggregates; r is NULL below
     two rows or when either side is constant there, and clamped to [-1, 1].
+    Constancy is told from minimum and maximum: merging partial co-moments leaves
+    a constant column with a tiny spread.
     """
     n = F.regr_count(b, a)
     sxx, syy, sxy = F.regr_sxx(b, a), F.regr_syy(b, a), F.regr_sxy(b, a)
@@ -145,7 +147,9 @@ def pair_correlation(a: Column, b: Column) -> tuple[Column, Column]:
     # NULLs, so the clamp stays inside the defined branch.
     r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), clamped), n
+    x, y = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when((n >= 2) & varies, clamped), n
 
 
 def pair_cells(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),

@@ -119,9 +119,9 @@ RECOMMENDATION_COUNTS = (f"WITH {_DIR} SELECT run_id, model, count(CASE WHEN pre
 ERROR_COUNTS = (f"WITH {_DIR} SELECT run_id, model, count(CASE WHEN actual = 0 AND prediction = 1 THEN 1 END)::BIGINT AS fp, "
                 "count(CASE WHEN actual = 1 AND prediction = 0 THEN 1 END)::BIGINT AS fn FROM s GROUP BY run_id, model")
 DIRECTION_ACCURACY = f"""WITH {_DIR}, a AS (
-  SELECT run_id, model, count(*)::BIGINT AS n, count(CASE WHEN actual = prediction THEN 1 END) / count(*) AS accuracy
+  SELECT run_id, model, count(*)::BIGINT AS n, count(CASE WHEN actual = prediction THEN 1 END) AS hits
   FROM s WHERE actual IS NOT NULL AND prediction IS NOT NULL GROUP BY run_id, model)
-SELECT run_id, model, n, accuracy, round(100 * accuracy, 1) AS accuracy_pct FROM a"""
+SELECT run_id, model, n, hits / n AS accuracy, round(100.0 * hits / n, 1)::DOUBLE AS accuracy_pct FROM a"""
 CONFUSION_MATRIX = f"""WITH {_DIR}, k AS (SELECT * FROM s WHERE actual IS NOT NULL AND prediction IS NOT NULL),
 cls AS (SELECT run_id, model, actual AS c FROM k UNION SELECT run_id, model, prediction AS c FROM k),
 cnt AS (SELECT run_id, model, actual, prediction AS predicted, count(*) AS n FROM k GROUP BY ALL)

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import jobs
 from marketlens.operators import classifiers as clf
 from marketlens.operators import evaluation as ev
 from marketlens.operators import features as feat
@@ -270,3 +271,26 @@ def test_logistic_regression_on_separable_rows_still_separates(spark):
     pred = clf.logistic_direction(prepared).collect()
     assert all(r.prediction == r.label for r in pred)
     assert all(abs(sum(r.probability) - 1) < 1e-12 for r in pred)
+
+
+def test_accuracy_percentage_rounds_halves_away_from_zero(spark):
+    df = spark.createDataFrame([(1.0, 1.0 if i < 23 else 0.0) for i in range(80)], "actual double, prediction double")
+    assert ev.accuracy(df).first().accuracy_pct == 28.8
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 13])
+def test_constant_columns_have_no_correlation_however_rows_are_spread(spark, partitions):
+    df = spark.range(200).select((F.col("id") % 17 + 0.1).alias("x"), F.lit(101.37).alias("flat")).repartition(partitions)
+    corr = {(r.col_a, r.col_b): r.corr for r in stats.correlation_matrix(df, ["x", "flat"]).collect()}
+    assert corr == {("x", "x"): 1.0, ("x", "flat"): None, ("flat", "x"): None, ("flat", "flat"): None}
+
+
+def test_class_distribution_reads_only_the_columns_it_needs(spark, data_root):
+    plan = jobs.class_distribution(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "LABEL" in plan and "source_file" not in plan and "Open" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.stream_current_quotes, jobs.stream_quote_validation_counts])
+def test_streams_read_tables_kept_as_folders(spark, data_root, work_dir, job):
+    spark.read.parquet(f"{data_root}/sf0.001/quotes.parquet").repartition(3).write.parquet(f"{work_dir}/quotes.parquet")
+    assert sorted(map(str, job(spark, work_dir).collect())) == sorted(map(str, job(spark, f"{data_root}/sf0.001").collect()))
