@@ -2,9 +2,10 @@
 
 Documents with equal shingle sets form a class, and only one of each goes on. Minima of many
 universal hash functions are banded; documents that agree in a whole band share a bucket. No
-bucket is expanded into all its pairs: its members are first compared with the smallest one. Only
-members that end up in another component than that one are then compared with the others of similar
-size in the bucket, so a group of thousands of near copies costs a comparison each, and no link is lost.
+bucket is expanded into all its pairs: its members are first compared with the smallest one, then with
+the one in the middle of the group. Only members that end up in another component than that one are
+compared with others, and only where the shingles they hold in common with anyone could reach the
+threshold. So a group of thousands of near copies costs a few comparisons each, and no link is lost.
 
 Candidates are checked on their signatures, then on their full shingle sets.
 """
@@ -34,7 +35,8 @@ class Likeness:
     """Documents link at ``percent`` Jaccard likeness of their ``words``-word shingle sets.
 
     With 42 bands of 6 minima, a pair at 80 percent is missed with a probability of 3 in a million. The
-    signature may fall short of the threshold by ``slack``, five standard deviations.
+    signature may fall short of the threshold by ``slack``, five standard deviations. A shingle that at most ``rare`` documents
+    hold is cheap to look up by itself; the value affects the time, not the result.
     """
 
     words: int = 5
@@ -42,6 +44,7 @@ class Likeness:
     bands: int = 42
     rows: int = 6
     slack: float = 0.13
+    rare: int = 64
     seed: int = 42
 
 
@@ -111,6 +114,43 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
                      for x, y in zip(a.to_pylist(), b.to_pylist())], pa.int64())
 
 
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            shingles = np.frombuffer(row["shingles"], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), row["doc_id"])), pa.array(shingles)], ["doc_id", "shingle"])
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and ``shingles`` (the whole set) of the documents in ``ids``, and of a few others.
+
+    A fixed-size filter picks the texts where they are read, so no text is shuffled.
+    """
+    wanted = _slots(ids)
+    sets = docs.select("doc_id", "text", _slot().alias("slot")).mapInArrow(lambda b: _sets(b, words, wanted), "doc_id long, shingles binary")
+    return saved(sets, "near_sets").dropDuplicates(["doc_id"])
+
+
+def rare_shingles(members: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
+    """``doc_id``, ``shingle`` and ``holders`` of the shingles that at most ``like.rare`` of the members hold."""
+    single = saved(full_sets(docs, members.select("doc_id"), like.words).mapInArrow(_single, "doc_id long, shingle long"), "near_single")
+    holders = single.groupBy("shingle").agg(F.count("*").alias("holders")).filter(F.col("holders") <= like.rare)
+    return saved(single.join(holders, "shingle").select("doc_id", "shingle", "holders"), "near_rare")
+
+
+def with_common(members: DataFrame, rare: DataFrame, like: Likeness) -> DataFrame:
+    """Adds ``common``, the number of a document's shingles that are not rare.
+
+    Two documents share at most the smaller ``common`` of both, and the rare shingles that both hold. Documents
+    with too many shingles that nobody else holds can link with none and are left out.
+    """
+    counts = rare.groupBy("doc_id").agg(F.count("*").alias("rare"), F.count_if(F.col("holders") == 1).alias("own"))
+    found = members.join(counts, "doc_id", "left").fillna(0, ["rare", "own"])
+    able = 100 * (F.col("n_shingles") - F.col("own")) >= like.percent * F.col("n_shingles")
+    return found.filter(able).withColumn("common", F.col("n_shingles") - F.col("rare")).drop("rare", "own")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, like: Likeness) -> DataFrame:
     """The candidate ``pairs`` (u, v) that reach the threshold, first by signature, then on the full sets."""
     one = sketched.select("doc_id", "n_shingles", "signature")
@@ -119,10 +159,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, like: Liken
     agree = F.arrow_udf(_agreement, DoubleType())("signature_u", "signature_v")
     near = saved(pairs.join(side(one, "u"), "u").join(side(one, "v"), "v").filter(100 * small >= like.percent * large)
                  .filter(agree >= like.percent / 100 - like.slack).select("u", "v", "n_shingles_u", "n_shingles_v"), "near_candidates")
-    # A fixed-size filter picks the texts where they are read, so no text is shuffled; the joins drop what it lets through.
-    wanted = _slots(near.select(F.col("u").alias("doc_id")).union(near.select("v")))
-    sets = docs.select("doc_id", "text", _slot().alias("slot")).mapInArrow(lambda b: _sets(b, like.words, wanted), "doc_id long, shingles binary")
-    sets = saved(sets, "near_sets").dropDuplicates(["doc_id"])
+    sets = full_sets(docs, near.select(F.col("u").alias("doc_id")).union(near.select("v")), like.words)
     both = near.join(side(sets, "u"), "u").join(side(sets, "v"), "v").withColumn(
         "shared", F.arrow_udf(_shared, LongType())("shingles_u", "shingles_v"))
     union = F.col("n_shingles_u") + F.col("n_shingles_v") - F.col("shared")
@@ -149,6 +186,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select("v", "v").distinct())
 
 
+def _placed(members: DataFrame, groups: DataFrame, leader: str) -> DataFrame:
+    """Adds the components of each member (``c``) and of its bucket's ``leader`` (``f``)."""
+    component = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
+    found = members.join(component("doc_id", "c"), "doc_id", "left").join(component(leader, "f"), leader, "left")
+    return found.select(*members.columns, F.coalesce("c", "doc_id").alias("c"), F.coalesce("f", leader).alias("f"))
+
+
 def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """The near-duplicate component of every row of ``docs``.
 
@@ -171,17 +215,31 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     links = verified(stars, texts, ones, like)
     groups = saved(connected_components(links), "near_groups")
 
-    # What is still apart from its bucket's first member may link to any other member.
-    component = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
-    placed = members.join(component("doc_id", "c"), "doc_id", "left").join(component("first", "f"), "first", "left").select(
-        "band", "doc_id", "first", "n_shingles", F.coalesce("c", "doc_id").alias("c"), F.coalesce("f", "first").alias("f"))
-    placed = saved(placed, "near_placed")
-    apart = placed.filter("c != f").select("band", F.col("doc_id").alias("u"), F.col("c").alias("cu"), F.col("n_shingles").alias("nu"))
-    rest = placed.filter("doc_id != first").select("band", F.col("doc_id").alias("v"), F.col("c").alias("cv"), F.col("n_shingles").alias("nv"),
-                                                   (F.col("c") == F.col("f")).alias("main"))
-    alike = 100 * F.least("nu", "nv") >= like.percent * F.greatest("nu", "nv")
-    others = apart.join(rest, "band").filter(alike & F.expr("cu != cv and (main or u < v)")).select("u", "v").distinct()
-    more = verified(others, texts, ones, like)
+    # What is still apart from its bucket's first member may link to any other member. The member with the
+    # fewest rare shingles is in the middle of a group of copies, so it is the next that all are compared with.
+    open_bands = _placed(members, groups, "first").filter("c != f").select("band").distinct()
+    left = saved(members.join(open_bands, "band", "left_semi"), "near_open")
+    rare = rare_shingles(left, texts, like)
+    central = F.struct(F.col("common") / F.col("n_shingles"), -F.col("doc_id"))
+    left = saved(with_common(left, rare, like), "near_common")
+    left = left.join(left.groupBy("band").agg(F.max_by("doc_id", central).alias("centre")), "band")
+    stars = _placed(left, groups, "centre").filter("c != f and doc_id != first and centre != first")
+    links = links.union(verified(stars.select(F.col("doc_id").alias("u"), F.col("centre").alias("v")).distinct(), texts, ones, like))
+    groups = saved(connected_components(links), "near_groups")
+
+    # Pairs that share no rare shingle come from the buckets, the others from the few holders of each such shingle.
+    rest = saved(_placed(left, groups, "centre").filter("doc_id != first and doc_id != centre"), "near_placed")
+    side = lambda rows, name, key: rows.select(key, F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("c", "f", "n_shingles", "common")])
+    size, common = F.col("n_shingles_u") + F.col("n_shingles_v"), F.least("common_u", "common_v")
+    reaches = lambda shared: 100 * shared >= like.percent * (size - shared)
+    plain = side(rest.filter("c != f"), "u", "band").join(side(rest, "v", "band"), "band").filter(
+        reaches(common) & F.expr("c_u != c_v and (c_v = f_v or u < v)"))
+    held = rare.filter("holders > 1").join(rest.dropDuplicates(["doc_id"]), "doc_id")
+    both = side(held, "u", "shingle").join(side(held, "v", "shingle"), "shingle").filter("u < v and c_u != c_v")
+    both = both.groupBy("u", "v").agg(F.count("*").alias("n"), F.first(size).alias("size"), F.first(common).alias("common"))
+    size, shared = F.col("size"), F.col("common") + F.col("n")
+    others = plain.select("u", "v").union(both.filter(100 * shared >= like.percent * (size - shared)).select("u", "v"))
+    more = verified(others.distinct(), texts, ones, like)
     groups = saved(connected_components(links.union(more)), "near_groups")
 
     copies = classes.filter("copies > 1").select("set_a", "set_b", "class_id")

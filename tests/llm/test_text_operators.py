@@ -13,7 +13,7 @@ from marketlens.llm.fingerprints import containment_of, likeness_of, merge_finge
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.line_dedup import drop_shared_lines
 from marketlens.llm.line_rules import line_quality
-from marketlens.llm.near_dedup import connected_components, near_duplicates
+from marketlens.llm.near_dedup import Likeness, connected_components, near_duplicates
 from marketlens.llm.packing import Limits, pack_documents
 from marketlens.llm.shingles import shingle_sets
 from marketlens.llm.source_mix import mix_sources, mixed_documents
@@ -62,6 +62,24 @@ def test_near_duplicates_match_all_pairs(docs):
     assert found[None].kept and found[None].component_id is None and not found[5].kept and found[4].kept
 
 
+@pytest.mark.parametrize("rare", [2, 64])
+def test_copies_with_many_edits_link_as_all_pairs_do(spark, rare):
+    draw, words, texts = np.random.default_rng(5), [f"w{i}" for i in range(150)], []
+    for i in range(120):
+        # Words left out give copies the same new shingles, words put in give them shingles of their own.
+        out, new = set(draw.integers(0, 150, i % 7)), set(draw.integers(0, 150, i % 5))
+        texts.append(" ".join(f"{w} new{i}" if k in new else w for k, w in enumerate(words) if k not in out))
+    sets = [set(map(int, s)) for s in shingle_sets(pa.array(texts), 5)]
+    lowest = list(range(len(texts)))
+    pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    while any(lowest[i] != lowest[j] for i, j in pairs):
+        for i, j in pairs:
+            lowest[i] = lowest[j] = min(lowest[i], lowest[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, Likeness(rare=rare)).collect()}
+    assert len(set(lowest)) > 1 and [found[i] for i in range(len(texts))] == lowest
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("u"), (F.col("id") - 1).alias("v")).union(spark.createDataFrame([(101, 100)], "u long, v long"))
     assert {r.node: r.component for r in connected_components(chain).collect()} == {**dict.fromkeys(range(60), 0), 100: 100, 101: 100}
