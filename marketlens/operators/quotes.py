@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlens.columns import LABEL, MEASURES, PRICES, QUOTE_COLUMNS
-from marketlens.functions import finite, ticker_key
+from marketlens.functions import finite, ticker_key, utc_date
 
 # Fields carried along with the winning version of a bar.
 _PAYLOAD = [c for c in QUOTE_COLUMNS if c not in ("obs_id", "ticker", "bar_ts", "loaded_at")]
@@ -38,16 +38,23 @@ def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_version", F.row_number().over(latest_first)).filter("_version = 1").drop("_version")
 
 
+def _keyed(quotes: DataFrame) -> DataFrame:
+    return quotes.select(ticker_key("ticker").alias("ticker"), "bar_ts", "loaded_at", "obs_id", *_PAYLOAD)
+
+
 def current_quotes(quotes: DataFrame) -> DataFrame:
     """The current bar table: one row per (ticker key, bar_ts), latest version.
 
     ``ticker`` holds the key (trimmed, upper case); every other column is
     copied unchanged from the chosen row, nulls and NaN included.
     """
-    keyed = quotes.select(
-        ticker_key("ticker").alias("ticker"), "bar_ts", "loaded_at", "obs_id", *_PAYLOAD
-    )
-    return latest_version(keyed, ["ticker", "bar_ts"]).select(*QUOTE_COLUMNS)
+    return latest_version(_keyed(quotes), ["ticker", "bar_ts"]).select(*QUOTE_COLUMNS)
+
+
+def daily_versions(quotes: DataFrame) -> DataFrame:
+    """The latest version of each bar on every day it arrived, with that UTC day as ``arrival_day``."""
+    dated = _keyed(quotes).withColumn("arrival_day", utc_date("loaded_at"))
+    return latest_version(dated, ["arrival_day", "ticker", "bar_ts"]).select(*QUOTE_COLUMNS, "arrival_day")
 
 
 def complete_measures(df: DataFrame) -> Column:

@@ -83,7 +83,7 @@ def stream_current_quotes(spark: SparkSession, folder: str, work_dir: str, patte
     table = BarTable(spark, f"{work_dir}/bars")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, tag=f"batch={batch_id}")
+        table.merge(batch, f"batch-{batch_id}")
 
     source = read_stream(spark, folder, pattern, max_files_per_trigger)
     run_to_end(source, handle, f"{work_dir}/checkpoint")

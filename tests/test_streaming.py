@@ -4,9 +4,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from marketlens.functions import utc_date
 from marketlens.operators.quotes import current_quotes
-from marketlens.plans.upsert import upsert_by_arrival_day
+from marketlens.plans.upsert import last_merged_day, upsert_by_arrival_day
 from marketlens.sql_definitions import (
     CURRENT_QUOTES,
     LOAD_QUOTE_DROPS,
@@ -14,6 +16,7 @@ from marketlens.sql_definitions import (
     STREAM_QUOTE_VALIDATION_COUNTS,
     STREAM_SCORE_EVALUATION,
 )
+from marketlens.storage import BarTable
 from marketlens.streaming import jobs as streams
 from tests.compare import differences, duckdb_for, rows_of_spark, rows_of_sql
 
@@ -67,17 +70,31 @@ def test_stream_resumes_without_loss_or_duplicates(spark, data_root, work_dir, r
 
 
 def test_arrival_day_merges_resume_and_repeat_idempotently(spark, data_root, work_dir):
-    tables = f"{data_root}/{FOLDER}"
-    quotes = spark.read.parquet(f"{tables}/quotes.parquet")
-    upsert_by_arrival_day(spark, quotes, work_dir, max_rows_per_merge=150, stop_after=3)
-    partial = upsert_by_arrival_day(spark, quotes, work_dir, max_rows_per_merge=150, stop_after=0).read()
-    assert 0 < partial.count() < rows_of_sql(duckdb_for(tables), "SELECT count(*) FROM (" + CURRENT_QUOTES + ")")[0][0]
-    table = upsert_by_arrival_day(spark, quotes, work_dir, max_rows_per_merge=150)
-    want = rows_of_sql(duckdb_for(tables), CURRENT_QUOTES)
-    assert differences(rows_of_spark(table.read()), want) == []
-    table.merge(quotes.limit(300), tag="replay")
+    quotes = spark.read.parquet(f"{data_root}/{FOLDER}/quotes.parquet")
+    want = rows_of_sql(duckdb_for(f"{data_root}/{FOLDER}"), CURRENT_QUOTES)
+    days = sorted(r[0] for r in quotes.select(utc_date("loaded_at")).distinct().collect())
+    early, middle = days[len(days) // 3], days[len(days) // 2]
+    until = lambda day: rows_of_spark(current_quotes(quotes.filter(utc_date("loaded_at") <= F.lit(day))))
+    assert differences(rows_of_spark(upsert_by_arrival_day(spark, quotes, work_dir, through=middle).read()), until(middle)) == []
+    assert last_merged_day(spark, f"{work_dir}/progress") == middle
+    table = upsert_by_arrival_day(spark, quotes, work_dir)
     assert differences(rows_of_spark(table.read()), want) == []
-    assert differences(rows_of_spark(current_quotes(quotes)), want) == []
+    assert differences(rows_of_spark(table.read(through=early)), until(early)) == []
+    assert spark.read.parquet(f"{work_dir}/progress").count() == len(days)
+    table.merge(quotes.limit(300), "again")
+    assert differences(rows_of_spark(upsert_by_arrival_day(spark, quotes, work_dir).read()), want) == []
+
+
+def test_merge_that_stopped_early_is_repeated_with_rows_that_came_since(spark, data_root, work_dir):
+    quotes = spark.read.parquet(f"{data_root}/{FOLDER}/quotes.parquet")
+    table = BarTable(spark, f"{work_dir}/bars")
+    # What a first write leaves when it stops: a folder without finished files.
+    os.makedirs(f"{work_dir}/bars/first/_temporary".replace("file:", ""))
+    assert table.read().count() == 0
+    # A merge that was written, but not recorded, before the rest of its days' rows arrived.
+    table.merge(quotes.filter("obs_id % 2 = 0"), "first")
+    got = rows_of_spark(upsert_by_arrival_day(spark, quotes, work_dir).read())
+    assert differences(got, rows_of_spark(current_quotes(quotes))) == []
 
 
 @pytest.mark.parametrize("run, table, sort_by, sql", [CASES[2], CASES[3], CASES[4]], ids=["recommendations", "evaluation", "validation"])
