@@ -64,6 +64,11 @@ def _persisted(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataF
 
 # --- quotes -----------------------------------------------------------------
 
+def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return one bar per ticker and trading day."""
+    return _persisted(spark, q.daily_bars(current_bars(spark, tables_dir)), "daily_bars", "daily_bars")
+
+
 def current_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the current bar table: latest version of every bar."""
     return _persisted(spark, current_bars(spark, tables_dir), "current_quotes", "bars")
@@ -310,6 +315,17 @@ def close_error_by_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.close_error_by_ticker(scores(spark, tables_dir), quotes(spark, tables_dir))
 
 
+def recommendation_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether following the delivered advice would have paid, per run and model."""
+    delivered = quotes(spark, tables_dir)
+    return ev.recommendation_returns(scores(spark, tables_dir), delivered, q.next_returns(q.current_quotes(delivered)))
+
+
+def direction_probability_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the delivered UP probabilities rank and fit the labels, per run and model."""
+    return ev.probability_quality(scores(spark, tables_dir))
+
+
 # --- profile and statistics --------------------------------------------------
 
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marketlens.columns import CLASS_NAMES
 from marketlens.functions import round_half_up, ticker_key
@@ -272,3 +273,45 @@ def close_error_by_ticker(scores: DataFrame, quotes: DataFrame) -> DataFrame:
     rows = distinct_scores(scores, "close", ["model", "obs_id", "actual", "prediction"])
     rows = with_ticker(rows.filter(_scored()), quotes)
     return rows.groupBy("ticker", "model").agg(F.count(F.lit(1)).cast("bigint").alias("n"), *error_aggs())
+
+
+def recommendation_returns(scores: DataFrame, quotes: DataFrame, returns: DataFrame) -> DataFrame:
+    """Mean price change to the next bar after each kind of advice, per run and model.
+
+    ``returns`` holds (ticker, bar_ts, return). A score belongs to the bar of
+    the quote it scored; scores without a return are counted as unpriced.
+    """
+    rows = distinct_scores(scores, "direction", ["run_id", "model", "obs_id", "prediction"])
+    bars = quotes.select("obs_id", ticker_key("ticker").alias("ticker"), "bar_ts").distinct()
+    priced = rows.join(bars, "obs_id", "left").join(returns, ["ticker", "bar_ts"], "left")
+    buy, has = F.coalesce(F.col("prediction") == 1, F.lit(False)), F.col("return").isNotNull()
+    return priced.groupBy("run_id", "model").agg(
+        _count_if(buy & has).alias("n_hold_or_buy"), _count_if(~buy & has).alias("n_sell_or_avoid"),
+        _count_if(~has).alias("n_unpriced"), F.avg(F.when(buy, F.col("return"))).alias("hold_or_buy_return"),
+        F.avg(F.when(~buy, F.col("return"))).alias("sell_or_avoid_return"))
+
+
+def probability_quality(scores: DataFrame, bins: int = 4096) -> DataFrame:
+    """Area under the ROC curve and Brier score of the UP probabilities, per run and model.
+
+    Rows count if their label is 0 or 1 and P(UP) is present. Labels are first
+    counted per distinct probability. The number of DOWN rows below each one is
+    then summed within equal ranges of probability and over the ranges, so no
+    task sorts all the probabilities of a run.
+    """
+    keys = ["run_id", "model"]
+    rows = distinct_scores(scores, "direction", [*keys, "actual", "probability"])
+    p = F.get("probability", F.lit(1))
+    rows = rows.withColumn("p", F.nanvl(p, F.lit(None).cast("double"))).filter(F.col("actual").isin(0, 1) & F.col("p").isNotNull())
+    part = F.floor(F.least(F.greatest("p", F.lit(0.0)), F.lit(1.0)) * bins)
+    counts = rows.groupBy(*keys, "p").agg(_count_if(F.col("actual") == 1).alias("up"), _count_if(F.col("actual") == 0).alias("down")).withColumn("bin", part)
+    before = lambda *by: Window.partitionBy(*keys, *by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("down").over(before("bin", "p")), F.lit(0))
+    error = F.col("up") * (F.col("p") - 1) ** 2 + F.col("down") * F.col("p") ** 2
+    binned = counts.withColumn("wins", F.col("up") * (below + F.col("down") / 2)).withColumn("error", error).groupBy(*keys, "bin").agg(
+        *[F.sum(c).alias(c) for c in ("up", "down", "wins", "error")])
+    wins = F.col("wins") + F.col("up").cast("double") * F.coalesce(F.sum("down").over(before("bin")), F.lit(0))
+    total = F.sum("up") + F.sum("down")
+    return binned.withColumn("wins", wins).groupBy(*keys).agg(
+        total.alias("n"), F.try_divide(F.sum("wins"), F.sum("up").cast("double") * F.sum("down")).alias("auc"),
+        (F.sum("error") / total).alias("brier"))

@@ -57,6 +57,39 @@ def daily_versions(quotes: DataFrame) -> DataFrame:
     return latest_version(dated, ["arrival_day", "ticker", "bar_ts"]).select(*QUOTE_COLUMNS, "arrival_day")
 
 
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """One bar per ticker and UTC day: first Open, highest High, lowest Low, last Close, summed Volume.
+
+    The other measures and the label are the last of the day. Null and NaN
+    values are skipped column by column; ``n_bars`` counts all bars. Each value
+    is combined map-side, so a ticker with many bars forms no hot task.
+    """
+    value = lambda c: F.col(c) if c in ("Volume", LABEL) else finite(c)
+    at = lambda c: F.when(value(c).isNotNull(), F.col("bar_ts"))
+    pick = {"Open": lambda c: F.min_by(value(c), at(c)), "High": lambda c: F.max(value(c)),
+            "Low": lambda c: F.min(value(c)), "Volume": lambda c: F.sum(value(c))}
+    last = lambda c: F.max_by(value(c), at(c))
+    return bars.groupBy("ticker", utc_date("bar_ts").alias("day")).agg(
+        *[pick.get(c, last)(c).alias(c) for c in [*MEASURES, LABEL]], F.count("*").alias("n_bars"))
+
+
+def next_returns(bars: DataFrame) -> DataFrame:
+    """(ticker, bar_ts, return): price change from each bar's Close to the ticker's next usable Close.
+
+    A Close is usable when it is present, finite and above 0. Bars are put in
+    order within a ticker's month; the last bar of a month takes the first of
+    the next month that has any, so a ticker with many bars spreads over many tasks.
+    """
+    close = finite("Close")
+    usable = bars.filter((close > 0) & (close < float("inf"))).select(
+        "ticker", "bar_ts", close.alias("close"), F.date_trunc("month", "bar_ts").alias("month"))
+    firsts = usable.groupBy("ticker", "month").agg(F.min_by("close", "bar_ts").alias("first"))
+    later = firsts.select("ticker", "month", F.lead("first").over(Window.partitionBy("ticker").orderBy("month")).alias("later"))
+    inside = F.lead("close").over(Window.partitionBy("ticker", "month").orderBy("bar_ts"))
+    following = usable.withColumn("next", inside).join(later, ["ticker", "month"])
+    return following.select("ticker", "bar_ts", (F.coalesce("next", "later") / F.col("close") - 1).alias("return")).dropna()
+
+
 def complete_measures(df: DataFrame) -> Column:
     """True when the twelve measures and the label are all present and not NaN."""
     conds = [finite(c).isNotNull() for c in MEASURES] + [F.col(LABEL).isNotNull()]

@@ -400,7 +400,31 @@ FROM nodes LEFT JOIN d ON nodes.graph = d.graph AND nodes.node = d.node"""
 INDICATOR_NETWORK_DEGREES = _degrees(INDICATOR_NETWORK, PROFILE_COLUMNS)
 PANEL_NETWORK_DEGREES = _degrees(PANEL_NETWORK, PANEL_COLUMNS)
 
+_LAST = ", ".join(f"arg_max({_nn(c)}, bar_ts) FILTER ({_nn(c)} IS NOT NULL) AS {c}"
+                  for c in MEASURES if c not in ("Open", "High", "Low", "Volume"))
+DAILY_BARS = f"""WITH {CURRENT_CTE}, days AS (
+SELECT ticker, {_DAY.format('bar_ts')} AS day, arg_min({_nn('Open')}, bar_ts) FILTER ({_nn('Open')} IS NOT NULL) AS Open,
+max({_nn('High')}) AS High, min({_nn('Low')}) AS Low, sum(Volume)::BIGINT AS Volume, {_LAST},
+arg_max(LABEL, bar_ts) FILTER (LABEL IS NOT NULL) AS LABEL, count(*)::BIGINT AS n_bars FROM cur GROUP BY ALL)
+SELECT ticker, day, {', '.join(MEASURES)}, LABEL, n_bars FROM days"""
+RECOMMENDATION_RETURNS = f"""WITH {CURRENT_CTE},
+usable AS (SELECT ticker, bar_ts, lead(Close) OVER (PARTITION BY ticker ORDER BY bar_ts) / Close - 1 AS r
+           FROM cur WHERE Close > 0 AND isfinite(Close)),
+s AS (SELECT DISTINCT score_id, run_id, model, obs_id, coalesce(prediction = 1, false) AS buy FROM model_scores WHERE task = 'direction'),
+t AS (SELECT DISTINCT obs_id, upper(trim(ticker)) AS ticker, bar_ts FROM quotes)
+SELECT run_id, model, count(CASE WHEN buy THEN r END)::BIGINT AS n_hold_or_buy, count(CASE WHEN NOT buy THEN r END)::BIGINT AS n_sell_or_avoid,
+(count(*) - count(r))::BIGINT AS n_unpriced, avg(CASE WHEN buy THEN r END) AS hold_or_buy_return, avg(CASE WHEN NOT buy THEN r END) AS sell_or_avoid_return
+FROM s LEFT JOIN t USING (obs_id) LEFT JOIN usable USING (ticker, bar_ts) GROUP BY ALL"""
+DIRECTION_PROBABILITY_QUALITY = """WITH s AS (SELECT DISTINCT score_id, run_id, model, actual, probability[2] AS p FROM model_scores
+  WHERE task = 'direction' AND actual IN (0, 1) AND probability[2] IS NOT NULL AND NOT isnan(probability[2])),
+r AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY run_id, model, p) - 1) / 2 AS place FROM s WINDOW w AS (PARTITION BY run_id, model ORDER BY p)),
+g AS (SELECT run_id, model, count(*) AS n, sum(actual) AS up, sum(place * actual) AS places, avg((p - actual) ** 2) AS brier FROM r GROUP BY ALL)
+SELECT run_id, model, n::BIGINT AS n, CASE WHEN up > 0 AND up < n THEN (places - up * (up + 1) / 2) / (up * (n - up)) END AS auc, brier FROM g"""
+
 ORACLES: dict[str, str] = {
+    "daily_bars": DAILY_BARS,
+    "recommendation_returns": RECOMMENDATION_RETURNS,
+    "direction_probability_quality": DIRECTION_PROBABILITY_QUALITY,
     "current_quotes": CURRENT_QUOTES,
     "model_ready_quotes": MODEL_READY_QUOTES,
     "validate_quotes": VALIDATE_QUOTES,
