@@ -2,7 +2,8 @@
 
 Each line is checked for three faults: punctuation (no sentence mark at all, or more
 marks and symbols than prose has), navigation (menu separators or a bare menu label)
-and boilerplate (site notices). Failing lines are removed, and a document is rejected
+and boilerplate (site notices). Lines that a sentence runs through, as in text wrapped at
+a fixed width, are judged as one. Failing lines are removed, and a document is rejected
 when the remaining lines hold too little of its text. Two document-level statistics,
 very short texts and texts that repeat their own passages, reject on their own.
 
@@ -24,6 +25,8 @@ WORD_CHAR = r"[^\x20\x09-\x0D]"
 
 #: Marks that end a sentence, in any position of the line.
 SENTENCE_MARKS = "[.!?…。！？؟।]"
+#: The end of a line that ends a sentence, with closing quotes and brackets.
+SENTENCE_END = SENTENCE_MARKS + r"""["'”’»)\]]*[\x20\x09-\x0D]*$"""
 #: Symbols, exclamation marks and menu separators, of which prose has few.
 LOUD_MARKS = r"[#*$%&|<>~=_^!\\›»•·]"
 #: Lines that hold nothing but one of these labels are navigation.
@@ -41,26 +44,58 @@ BOILERPLATE = (
 
 @dataclass(frozen=True)
 class LineRules:
-    """Thresholds of the rules."""
+    """Thresholds of the rules. ``min_wrap`` and ``max_wrap`` bound the widths at which text is wrapped."""
 
+    min_loud_marks: int = 3
     max_loud_share: float = 0.04
+    min_wrap: int = 30
+    max_wrap: int = 200
     max_boilerplate_chars: int = 200
     min_kept_share: float = 0.5
     min_words: int = 20
     max_repeat_percent: int = 30
 
 
+def _loud(line: Column, share: float, rules: LineRules) -> Column:
+    chars = F.char_length(line)
+    marks = chars - F.char_length(F.regexp_replace(line, LOUD_MARKS, ""))
+    return (marks >= rules.min_loud_marks) & (marks > share * chars)
+
+
+def _label(line: Column) -> Column:
+    return F.lower(F.btrim(line, F.lit(SPACE_CHARS)))
+
+
+def runs_on(line: Column, following: Column, rules: LineRules = LineRules()) -> Column:
+    """Whether a sentence runs from a line into the ``following`` one.
+
+    It does where the following line starts with a small letter, or where its first word had no room
+    in the line. Blank lines, menu labels and lines with far too many loud marks stand by themselves.
+    """
+    alone = lambda x: ~x.rlike(WORD_CHAR) | _label(x).isin(*MENU_LABELS) | _loud(x, 2 * rules.max_loud_share, rules)
+    needed = F.char_length(line) + 1 + F.char_length(F.substring_index(F.btrim(following, F.lit(SPACE_CHARS)), " ", 1))
+    wrapped = (needed > F.char_length(following)) & (needed >= rules.min_wrap) & (F.char_length(line) <= rules.max_wrap)
+    goes_on = following.rlike(r"^[\x20\x09-\x0D]*\p{Ll}") | wrapped
+    return following.isNotNull() & ~line.rlike(SENTENCE_END) & goes_on & ~alone(line) & ~alone(following)
+
+
+def joined_lines(lines: str, rules: LineRules = LineRules()) -> Column:
+    """The lines of an array column, with those that a sentence runs through as one element."""
+    # No line holds a line feed and no blank line is joined, so two line feeds mark the ends without doubt.
+    ended = F.transform(lines, lambda line, i: F.concat(
+        line, F.when(i + 1 == F.size(lines), "").when(runs_on(line, F.get(lines, i + 1), rules), "\n").otherwise("\n\n")))
+    return F.split(F.array_join(ended, ""), "\n\n")
+
+
 def line_passes(line: Column, rules: LineRules = LineRules()) -> Column:
-    """Whether a line passes the punctuation, navigation and boilerplate rules; blank lines pass.
+    """Whether a line, or several that belong together, passes the punctuation, navigation and boilerplate rules.
 
-    Cheap tests come first, so most lines are scanned once for a sentence mark and once
+    Blank lines pass. Cheap tests come first, so most lines are scanned once for a sentence mark and once
     for loud marks.
     """
-    chars = F.char_length(line)
-    label = F.lower(F.btrim(line, F.lit(SPACE_CHARS)))
-    loud = chars - F.char_length(F.regexp_replace(line, LOUD_MARKS, "")) > rules.max_loud_share * chars
-    notice = (chars <= rules.max_boilerplate_chars) & (label.isin(*MENU_LABELS) | label.rlike("|".join(BOILERPLATE)))
-    return (line.rlike(SENTENCE_MARKS) & ~loud & ~notice) | ~line.rlike(WORD_CHAR)
+    label = F.translate(_label(line), "\n", " ")
+    notice = (F.char_length(line) <= rules.max_boilerplate_chars) & (label.isin(*MENU_LABELS) | label.rlike("|".join(BOILERPLATE)))
+    return (line.rlike(SENTENCE_MARKS) & ~_loud(line, rules.max_loud_share, rules) & ~notice) | ~line.rlike(WORD_CHAR)
 
 
 def line_quality(docs: DataFrame, text: str = "text", rules: LineRules = LineRules()) -> DataFrame:
@@ -96,7 +131,8 @@ def line_quality(docs: DataFrame, text: str = "text", rules: LineRules = LineRul
         lambda a: a["n"])
     filled = F.filter("__lines", lambda line: line.rlike(WORD_CHAR))
     out = out.withColumn("__filled", filled)
-    out = out.withColumn("__clean", F.array_join(F.filter("__lines", lambda line: line_passes(line, rules)), "\n"))
+    out = out.withColumn("__joined", joined_lines("__lines", rules))
+    out = out.withColumn("__clean", F.array_join(F.filter("__joined", lambda line: line_passes(line, rules)), "\n"))
     out = out.withColumns({
         "__n": F.size("__words").cast("long"),
         "__repeat": F.coalesce(covered, F.lit(0)).cast("long"),
@@ -117,4 +153,4 @@ def line_quality(docs: DataFrame, text: str = "text", rules: LineRules = LineRul
         kept.alias("kept"),
     )
     return out.withColumn("quality", quality).drop(
-        "__text", "__words", "__lines", "__windows", "__ranked", "__filled", "__clean", "__hashes", "__n", "__repeat", "__share")
+        "__text", "__words", "__lines", "__windows", "__ranked", "__filled", "__joined", "__clean", "__hashes", "__n", "__repeat", "__share")

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,18 @@ def test_line_rules_keep_prose_and_drop_menus(docs):
     assert kept[13].base_failed and kept[13].n_repeat_words == 40_000
 
 
+@pytest.mark.parametrize("width", [40, 72, 100])
+def test_line_rules_keep_wrapped_prose(spark, width):
+    prose = ("The committee met on Monday to look at the plans for the old harbour, which had been closed since the storm of the "
+             "year before and which nobody had wanted to pay for. It costs $5. Stop! The new owner offered $300 for the boats, $200 "
+             "for the sheds and $100 for the crane, with a ferry that is powered by the current of the river and some other things.")
+    menu = "Products | Prices | Jobs | Press\nProducts\nOur people\n"
+    texts = ["\n".join(textwrap.wrap(prose, width)), "It costs $5.\nStop!\n" + prose]
+    rows = spark.createDataFrame([(menu + t, t) for t in texts], "text string, want string")
+    for r in line_quality(rows).select("want", "quality").collect():
+        assert r.quality.kept and r.quality.clean_text == r.want
+
+
 def test_shared_lines_stay_in_the_largest_document(docs):
     rows = {r.id: r for r in drop_shared_lines(docs).select("row.doc_id", "n_lines", "n_dropped", "kept_text").withColumnRenamed("doc_id", "id").collect()}
     assert {i: r.n_dropped for i, r in rows.items() if r.n_dropped} == {None: 1, 4: 1, 5: 1, 7: 2, 8: 1, 9: 1, 10: 2}
