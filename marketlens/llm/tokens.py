@@ -35,9 +35,9 @@ def text_chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) ->
 class Encoder:
     """Encodes texts without special tokens; a null text has no ids.
 
-    With a tokenizer that lowers A-Z and drops white space, a text's ids are those of its words in a
-    row. Texts repeat words far more than they bring new ones, so each distinct word is encoded once.
-    Any other tokenizer gets whole texts.
+    With a tokenizer that drops white space, a text's ids are those of its words in a row. Texts repeat
+    words far more than they bring new ones, so each distinct word is encoded once, in its own spelling:
+    capitals matter in added tokens and before combining marks. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer: str):
@@ -46,8 +46,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.by_word = ids("Some words, in\na  Text.\n") == [i for w in ("some", "words,", "in", "a", "text.") for i in ids(w)]
-        self.plain_words = self.by_word and all(ids(w) == self._model_ids(w) for w in ("some", "unencumbered", "zqxj"))
+        self.by_word = ids("Some words, in\na  Text.\n") == [i for w in ("Some", "words,", "in", "a", "Text.") for i in ids(w)]
+        self.plain_words = self.by_word and all(ids(w) == self._model_ids(w.lower()) for w in ("some", "Unencumbered", "ZQXJ"))
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,7 @@ class Encoder:
             return _joined(ids)
         if len(self.known) > MAX_KNOWN_WORDS:
             self._forget()
-        words = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = pc.list_flatten(words).dictionary_encode()
         code = self._codes(coded.dictionary)[coded.indices.to_numpy()]
         first, length = self.bounds[code], self.bounds[code + 1] - self.bounds[code]
@@ -82,7 +82,7 @@ class Encoder:
         return code
 
     def _word_ids(self, words: list[str]) -> list[list[int]]:
-        out = [self._model_ids(w) if self.plain_words and w.isascii() and w.isalpha() else None for w in words]
+        out = [self._model_ids(w.lower()) if self.plain_words and w.isascii() and w.isalpha() else None for w in words]
         rest = [w for w, ids in zip(words, out) if ids is None]
         encoded = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         return [next(encoded).ids if ids is None else ids for ids in out]
