@@ -49,10 +49,16 @@ def likeness_of(a: str, b: str) -> float:
     return both / union if union else float(a == b)
 
 
-def containment_of(a: str, b: str) -> float:
-    """Estimated part of the first text's shingles that the second has; 1 for a text without words."""
+def containment_of(a: str, b: str) -> float | None:
+    """Estimated part of the first text's shingles that the second has; 1 for a text without words.
+
+    None if no hash of the first text lies below the common limit, so that nothing can be compared. That
+    happens to short texts beside long ones.
+    """
     x, _, both = _common(a, b)
-    return both / len(x) if len(x) else 1.0
+    if len(x):
+        return both / len(x)
+    return 1.0 if a == sketch(np.zeros(0, np.uint64)) else None
 
 
 def merge_fingerprints(a: str, b: str) -> str:
@@ -83,5 +89,5 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text that the second contains; null if one is null."""
+    """Estimated share of the first text that the second contains; null if one is null or too short to tell."""
     return _pairwise(containment_of)(a, b)
