@@ -27,7 +27,7 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, loss_tokens lo
 
 @dataclass(frozen=True)
 class Limits:
-    """Limits of one sequence, and the pieces that wait for a place at most."""
+    """Limits of one sequence, and how many pieces wait for a place; more wait while they are too short to fill sequences."""
 
     tokens: int = 4096
     segments: int = 512
@@ -53,6 +53,7 @@ class Packer:
 
     def __init__(self, limits: Limits, first_id: int):
         self.limits, self.next_id, self.pool, self.rows = limits, first_id, [], []
+        self.waiting = 0
 
     def add(self, piece: Piece) -> None:
         """Places whole sequences of ``piece`` at once where the loss limit allows, and pools the rest."""
@@ -62,10 +63,21 @@ class Packer:
             piece.start += full
         if piece.start < len(piece.ids):
             self.pool.append(piece)
+            self.waiting += len(piece.ids) - piece.start
 
-    def pack(self, leave: int) -> None:
-        """Fills sequences until at most ``leave`` pieces wait."""
-        while len(self.pool) > leave:
+    def _holds(self, sequences: int) -> bool:
+        """Whether the waiting pieces have the tokens of twice as many sequences, or the segments of as many."""
+        return self.waiting >= 2 * sequences * self.limits.tokens or len(self.pool) >= sequences * self.limits.segments
+
+    def relieve(self) -> None:
+        """Fills sequences if the pool is full, until half of it is left or too little for a full sequence."""
+        if len(self.pool) >= self.limits.pool and self._holds(2):
+            while len(self.pool) > self.limits.pool // 2 and self._holds(1):
+                self._fill()
+
+    def finish(self) -> None:
+        """Fills sequences until no piece waits."""
+        while self.pool:
             self._fill()
 
     def _fill(self) -> None:
@@ -102,6 +114,7 @@ class Packer:
         for piece, _, end in placed:
             piece.start = end
         self.pool = [p for p in self.pool if p.start < len(p.ids)]
+        self.waiting -= sum(end - start for _, start, end in placed)
 
     def _write(self, placed: list[tuple[Piece, int, int]]) -> None:
         offset = 0
@@ -129,10 +142,9 @@ def packed(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, limit
             for i, doc_id in enumerate(rows.column("doc_id").to_pylist()):
                 prompt = prompts[prompt_ends[i]:prompt_ends[i + 1]]
                 packer.add(Piece(doc_id, np.concatenate([prompt, ids[ends[i]:ends[i + 1]], [end_id]]), 0, len(prompt)))
-                if len(packer.pool) >= limits.pool:
-                    packer.pack(limits.pool // 2)
+                packer.relieve()
             yield packer.taken()
-    packer.pack(0)
+    packer.finish()
     yield packer.taken()
 
 
