@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.chat_format import format_chats, read_loss, read_turns
+from marketlens.llm.columns import saved
+from marketlens.llm.conversation_repair import conversation_digests, repair_conversations
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.line_dedup import drop_shared_lines
 from marketlens.llm.line_rules import line_quality
 from marketlens.llm.near_dedup import Likeness, near_duplicates
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.repeats import drop_repeats
 from marketlens.llm.source_mix import mix_sources
 from marketlens.llm.token_files import read_digests, write_token_files
 from marketlens.llm.tokens import tokenizer_json
+from marketlens.llm.vector_codes import compress_vectors
 from marketlens.sources.tables import read_table
 from marketlens.workspace import new_work_dir
 
@@ -69,3 +75,28 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document, by four-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), Likeness(words=4))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts and digest of every document after passages that smaller ids hold are removed."""
+    done = drop_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return done.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes and errors of every usable vector, with the error of its label and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    coded = saved(coded, "vector_codes")
+    labels = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """The report on every conversation of ``turns``, with a digest of the repaired one."""
+    report, repaired = repair_conversations(turns)
+    digests = conversation_digests(repaired).select(F.col("conv_id").alias("id"), "sha256")
+    nothing = F.sha2(F.lit(""), 256)
+    return report.join(digests, F.col("conv_id").eqNullSafe(F.col("id")), "left").drop("id").withColumn(
+        "repaired_sha256", F.coalesce("sha256", nothing)).drop("sha256")

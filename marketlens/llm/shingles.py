@@ -19,8 +19,8 @@ def mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every white-space separated word, A-Z in lower case, and where each text's words begin and end.
+def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every white-space separated word, A-Z in lower case if ``lower``, and where each text's words begin and end.
 
     Prefix sums of the bytes times powers of an odd number give every word's polynomial hash at once.
     """
@@ -31,7 +31,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = offsets - offsets[0]
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
+    if lower:
+        data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
     word = (data != 32) & ((data < 9) | (data > 13))
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
@@ -45,16 +46,22 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, bounds)
 
 
+def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` words from each word on; the last ``n - 1`` stand for shorter runs and mean nothing."""
+    runs = words.copy()
+    for k in range(1, n):
+        whole = max(0, len(words) - k)
+        runs[:whole] = runs[:whole] * _STEP + words[k:]
+    return mixed(runs)
+
+
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's ``n``-word shingles.
 
     A text with fewer words has one shingle, all its words; a text without words has none.
     """
     words, bounds = word_hashes(texts)
-    runs = words.copy()
-    for k in range(1, n):
-        runs[:len(words) - k] = runs[:len(words) - k] * _STEP + words[k:]
-    runs = mixed(runs)
+    runs = run_hashes(words, n)
     out = []
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if end - start >= n:
