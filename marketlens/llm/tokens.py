@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,12 @@ import pyarrow.compute as pc
 #: Words whose ids a task remembers at most; it then starts afresh.
 MAX_KNOWN_WORDS = 1_000_000
 #: Text that is encoded at once, in bytes; a longer text is encoded by itself.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
+#: A word of Latin-1 letters that may end in ASCII marks. Apostrophes can join letters, and < can begin an added token.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
+#: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -47,15 +54,14 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = ids("Some words, in\na  Text.\n") == [i for w in ("Some", "words,", "in", "a", "Text.") for i in ids(w)]
-        self.plain_words = self.by_word and all(ids(w) == self._model_ids(w.lower()) for w in ("some", "Unencumbered", "ZQXJ"))
         self._forget()
+        self.plain_words = self.by_word and all(_packed(ids(w)) == self._plain_ids(w) for w in ("some", "Unencumbered,", "ZQXJ", "Éàöüñß!)", "a&&&"))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin and the last one's end."""
         texts = pc.fill_null(texts, "")
         if not self.by_word:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-            return _joined(ids)
+            return _joined([_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)])
         if len(self.known) > MAX_KNOWN_WORDS:
             self._forget()
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
@@ -68,6 +74,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.pieces: dict[str, bytes] = {"": b""}
 
     def _codes(self, words: pa.Array) -> np.ndarray:
         """Each distinct word's place among the known ones; new words are encoded and added."""
@@ -81,17 +88,32 @@ class Encoder:
         self.known = pa.concat_arrays([self.known, new])
         return code
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        out = [self._model_ids(w.lower()) if self.plain_words and w.isascii() and w.isalpha() else None for w in words]
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        out = [self._plain_ids(w) if self.plain_words else None for w in words]
         rest = [w for w, ids in zip(words, out) if ids is None]
         encoded = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-        return [next(encoded).ids if ids is None else ids for ids in out]
+        return [_packed(next(encoded).ids) if ids is None else ids for ids in out]
 
-    def _model_ids(self, word: str) -> list[int]:
-        """The ids of a word of a-z, which the tokenizer neither changes nor splits before its model sees it."""
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
+    def _plain_ids(self, word: str) -> bytes | None:
+        """The ids of a plain word, whose letters and marks the model sees one after the other; None for any other word."""
+        plain = PLAIN_WORD.fullmatch(word)
+        return self._model_ids(plain[1].lower()) + self._model_ids(plain[2]) if plain else None
 
+    def _model_ids(self, piece: str) -> bytes:
+        """The ids of letters or marks that the tokenizer neither changes nor splits before its model sees them."""
+        ids = self.pieces.get(piece)
+        if ids is None:
+            text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARS)
+            ids = self.pieces[piece] = _packed(t.id for t in self.tokenizer.model.tokenize(text))
+        return ids
 
-def _joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))]).astype(np.int64)
-    return np.fromiter((i for x in ids for i in x), np.int32, int(bounds[-1])), bounds
+
+def _packed(ids: Iterable[int]) -> bytes:
+    """Ids as bytes, four each: millions of small lists would keep the garbage collector busy."""
+    return array("i", ids).tobytes()
+
+
+def _joined(ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and where each item's ids begin and the last one's end."""
+    ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
+    return np.frombuffer(b"".join(ids), np.int32), np.concatenate([[0], ends]).astype(np.int64)

@@ -9,7 +9,7 @@ from marketlens.llm.shingles import shingle_sets
 @pytest.mark.parametrize("n", [4, 5])
 def test_texts_of_few_words_have_the_shingles_of_a_plain_version(n):
     texts = [" ".join(f"w{i}" for i in range(k)) for k in range(7)] + [None, "a b", "a b"]
-    alone = [shingle_sets(pa.array([t]), n)[0].tolist() for t in texts]
+    alone = [shingle_sets(pa.array([t], pa.string()), n)[0].tolist() for t in texts]
     assert [s.tolist() for s in shingle_sets(pa.array(texts, pa.string()), n)] == alone
     words = [(t or "").split() for t in texts]
     plain = [len({tuple(w[i:i + n]) for i in range(max(1, len(w) - n + 1))}) if w else 0 for w in words]
