@@ -24,6 +24,8 @@ from marketlens.operators import quotes as q
 from marketlens.operators import regressors as reg
 from marketlens.operators import stats
 from marketlens.plans import study
+from marketlens.plans.advice import advise, fit_direction_models
+from marketlens.plans.tuning import tune_direction_models as tuned
 from marketlens.plans.upsert import upsert_by_arrival_day
 from marketlens.sources import quote_drops as drops
 from marketlens.sources.sinks import write_result_table
@@ -663,3 +665,38 @@ def approx_knn_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _knn_rows(spark, tables_dir)
     test, train = rows.filter(F.col("split") == "test"), rows.filter(F.col("split") == "train")
     return neighbors.neighbour_recall(neighbors.approx_knn_join(test, train, 2), neighbors.knn_join(test, train, 2))
+
+
+# --- models applied and judged --------------------------------------------------------
+
+def recommend_from_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advice of the four direction classifiers on every complete line of the CSV drops.
+
+    The models are fitted on the bar history, stored, and opened again to score
+    the lines. Recommendations, their counts per model and the rejected lines are written.
+    """
+    parsed, work = _parsed_drops(spark, tables_dir, "recommend_from_drops")
+    fit_direction_models(prepared_rows(spark, tables_dir), f"{work}/models")
+    lines = drops.accepted_rows(parsed).dropna(subset=MEASURES).withColumn("features", feature_array(MEASURES))
+    found = advise(spark, f"{work}/models", lines, "line_id").join(lines.select("line_id", "trade_date", "ticker"), "line_id")
+    out = spark.read.parquet(write_result_table(
+        found.select("line_id", "model", "trade_date", "ticker", "prediction", "probability", "recommendation"), f"{work}/recommendations"))
+    write_result_table(ev.recommendation_counts(out, ["model"]), f"{work}/recommendation_counts")
+    return out
+
+
+def fitted_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class precision, recall and F1 of the four classifiers on the test rows, with their errors."""
+    prepared = prepared_rows(spark, tables_dir).checkpoint()
+    work = new_work_dir(spark, "fitted_classification_report")
+    for model in study.DIRECTION_MODELS:
+        pred = study.direction_predictions(prepared, model).select("label", "prediction")
+        write_result_table(pred, f"{work}/predictions/model={model}")
+    scored = spark.read.parquet(f"{work}/predictions")
+    errors = ev.regression_errors(scored, ["model"], actual="label").select("model", "rmse", "mae")
+    return ev.classification_report(scored, ["model"], actual="label").join(errors, "model")
+
+
+def tune_direction_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree depth and number of neighbours chosen by cross-validation, and how the choice does on the test rows."""
+    return tuned(prepared_rows(spark, tables_dir))
