@@ -8,6 +8,8 @@ again and a batch that did not finish is re-run, with its writes replaced.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,17 +35,18 @@ _TYPED_SCHEMA = (
 )
 _REJECT_SCHEMA = "line_id bigint, file_name string, line_no int, reason string, line string"
 _HEADER_SCHEMA = "file_name string, _names array<string>, _ok boolean"
-_LINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
+_WAITING_SCHEMA = "line_id bigint, file_name string, line_no int, line string, since timestamp"
 
 
 def stream_quote_drops(spark: SparkSession, folder: str, work_dir: str, pattern: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, header_wait: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Parse CSV drop lines as they arrive; returns all accepted typed rows.
 
     Per batch: new headers are added to a header table; the batch's data lines
     and lines still waiting for their header are parsed against every header
     seen so far; accepted rows and rejected lines are written under the batch
-    id, and lines whose header has not arrived wait for a later batch.
+    id, and lines whose header has not arrived wait for a later batch. The first
+    batch after ``header_wait`` rejects them as ``bad_header``, as the batch job does.
     """
     headers_root, accepted_root = f"{work_dir}/headers", f"{work_dir}/accepted"
     rejected_root, waiting_root = f"{work_dir}/quarantine", f"{work_dir}/waiting"
@@ -52,19 +55,22 @@ def stream_quote_drops(spark: SparkSession, folder: str, work_dir: str, pattern:
         lines = batch.select("line_id", "file_name", "line_no", "line").persist()
         write_batch(drops.header_layouts(lines), headers_root, batch_id)
         headers = spark.read.parquet(headers_root).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        waiting = spark.createDataFrame([], _LINE_SCHEMA)
+        waiting = spark.createDataFrame([], _WAITING_SCHEMA)
         prev = f"{waiting_root}/batch_id={batch_id - 1}"
         from marketlens.storage import path_exists
 
         if batch_id > 0 and path_exists(spark, prev):
             waiting = spark.read.parquet(prev)
-        todo = lines.filter(F.col("line_no") != 1).unionByName(waiting)
+        now = dt.datetime.now(dt.timezone.utc)
+        todo = lines.filter(F.col("line_no") != 1).withColumn("since", F.lit(now)).unionByName(waiting)
         known = headers.select("file_name").distinct()
-        ready = todo.join(known, "file_name", "left_semi")
+        unknown = todo.join(known, "file_name", "left_anti")
+        overdue = F.col("since") < F.lit(now - header_wait)
+        ready = todo.join(known, "file_name", "left_semi").unionByName(unknown.filter(overdue))
         parsed = drops.parse_lines(ready, headers).persist()
         write_batch(drops.accepted_rows(parsed), accepted_root, batch_id)
         write_batch(drops.rejected_lines(parsed), rejected_root, batch_id)
-        write_batch(todo.join(known, "file_name", "left_anti"), waiting_root, batch_id)
+        write_batch(unknown.filter(~overdue), waiting_root, batch_id)
         parsed.unpersist()
         lines.unpersist()
 

@@ -1,5 +1,6 @@
 """Streams and arrival-day merges: stop, resume, and end equal to the batch result."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -108,3 +109,31 @@ def test_copies_arriving_in_a_later_batch_count_once(spark, data_root, work_dir,
     pq.write_table(pq.read_table(paths[0]), f"{source}/part-999.parquet")
     got = rows_of_spark(run(spark, source, f"{root}/job", max_files_per_trigger=1))
     assert differences(got, rows_of_sql(duckdb_for(tables), sql)) == []
+
+
+def test_rows_that_arrive_later_on_the_last_merged_day_are_merged(spark, data_root, work_dir):
+    quotes = spark.read.parquet(f"{data_root}/{FOLDER}/quotes.parquet")
+    day = quotes.groupBy(utc_date("loaded_at").alias("d")).count().orderBy(F.desc("count"), "d").first().d
+    on_day = utc_date("loaded_at") == F.lit(day)
+    half = quotes.filter((utc_date("loaded_at") < F.lit(day)) | (on_day & (F.col("obs_id") % 2 == 0)))
+    until = quotes.filter(utc_date("loaded_at") <= F.lit(day))
+    want = rows_of_spark(current_quotes(until))
+    assert differences(rows_of_spark(upsert_by_arrival_day(spark, half, work_dir).read()), want) != []
+    for delivered in (until, until):
+        assert differences(rows_of_spark(upsert_by_arrival_day(spark, delivered, work_dir).read()), want) == []
+    early = day - dt.timedelta(days=400)
+    assert differences(rows_of_spark(upsert_by_arrival_day(spark, until, work_dir, through=early).read()), want) == []
+
+
+def test_lines_whose_header_never_comes_are_rejected_after_a_while(spark, work_dir):
+    schema, source = "line_id long, file_name string, line_no int, line string", f"{work_dir}/source"
+    # Made-up drops: the first file has no header, the second has one.
+    arrivals = [[(1, "a.csv", 2, "1,2"), (2, "a.csv", 3, "# note")], [(3, "b.csv", 1, "Open,High"), (4, "b.csv", 2, "1,2")],
+                [(5, "b.csv", 3, "3,4")]]
+    rejected = []
+    for lines, wait in zip(arrivals, (dt.timedelta(hours=1), dt.timedelta(hours=1), dt.timedelta(0))):
+        spark.createDataFrame(lines, schema).coalesce(1).write.mode("append").parquet(source)
+        accepted = streams.stream_quote_drops(spark, source, f"{work_dir}/job", header_wait=wait)
+        rejected.append([(r.line_id, r.reason) for r in spark.read.parquet(f"{work_dir}/job/quarantine").collect()])
+    assert rejected == [[], [], [(1, "bad_header")]]
+    assert sorted(r.line_id for r in accepted.collect()) == [4, 5]
