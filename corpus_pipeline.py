@@ -43,17 +43,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def _with_row_id(docs: DataFrame) -> DataFrame:
-    """Adds ``row_id``, equal only for rows with equal id and text, and ``shared``, whether other rows may have it.
+    """Every row as struct ``row``, with its ``text``, ``row_id``, equal only for rows with equal id and text, and ``shared``, whether other rows may have it.
 
     It is the document's id. Where several texts have one id, all but one of them get a number above 2^62 from
     their hash, as do texts without an id.
     """
     key = F.xxhash64(text_of())
     repeated = docs.groupBy("doc_id").agg(F.min(key).alias("first_key"), F.count("*").alias("n")).filter("n > 1 and doc_id is not null")
-    rows = docs.join(saved(repeated.select("doc_id", "first_key"), "repeated_ids"), "doc_id", "left")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(saved(repeated.select("doc_id", "first_key"), "repeated_ids"), "doc_id", "left")
     hashed = F.xxhash64("doc_id", text_of()).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
     own = F.col("doc_id").isNotNull() & (F.col("first_key").isNull() | (F.col("first_key") == key))
-    return rows.select(*docs.columns, F.when(own, F.col("doc_id").cast("long")).otherwise(hashed).alias("row_id"),
+    return rows.select("row", "text", F.when(own, F.col("doc_id").cast("long")).otherwise(hashed).alias("row_id"),
                        (F.col("doc_id").isNull() | F.col("first_key").isNotNull()).alias("shared"))
 
 
@@ -61,8 +61,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Keeps one document of each near-duplicate group, and one of several rows with equal id and text."""
     rows = _with_row_id(docs)
     groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    rows = rows.drop("text")
     left = rows.join(groups.filter("not kept").select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti")
-    return left.filter("not shared").union(left.filter("shared").dropDuplicates(["row_id"])).select(docs.columns)
+    return left.filter("not shared").union(left.filter("shared").dropDuplicates(["row_id"])).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
