@@ -45,12 +45,12 @@ def windows(texts: pa.Array, min_words: int, seed_words: int) -> tuple[np.ndarra
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int) -> Iterator[pa.RecordBatch]:
-    """The picked seeds of every text."""
+    """The picked seeds of every text, each with the text's ``key``."""
     for batch in batches:
         for rows in text_chunks(batch, "text", CHUNK_BYTES):
             text, _, place, seed, _ = windows(rows.column("text"), min_words, seed_words)
             one = np.unique(place, return_index=True)[1]
-            yield pa.RecordBatch.from_arrays([rows.column("digest").take(pa.array(text[one])), pa.array(seed[one])], ["digest", "seed"])
+            yield pa.RecordBatch.from_arrays([rows.column("key").take(pa.array(text[one])), pa.array(seed[one])], ["key", "seed"])
 
 
 def _extended(batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int) -> Iterator[pa.RecordBatch]:
@@ -76,14 +76,16 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: in
     first = saved(texts.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")), "first_copies")
     copies = texts.select("doc_id", *same).join(first.filter("doc_id < last").select(*same, F.col("doc_id").alias("first")), same)
 
-    seeds = texts.select("digest", "text").mapInArrow(lambda b: _seeds(b, min_words, seed_words), "digest long, seed long")
-    shared = seeds.groupBy("seed").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b").select("seed")
-    held = seeds.join(saved(shared, "shared_seeds"), "seed").groupBy("digest").agg(F.collect_set("seed").alias("seeds"))
-    marked = saved(first.join(held, "digest").select("doc_id", "digest", "seeds"), "seeded_texts")
+    seeds = lambda key: texts.select(F.col(key).alias("key"), "text").mapInArrow(lambda b: _seeds(b, min_words, seed_words), "key long, seed long")
+    shared = seeds("digest").groupBy("seed").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b").select("seed")
+    # Ids take less room in a shuffle than hashes.
+    held = seeds("doc_id").join(saved(shared, "shared_seeds"), "seed").groupBy("key").agg(F.collect_set("seed").alias("seeds"))
+    marked = saved(first.join(held, F.col("doc_id") == F.col("key")).select("doc_id", "digest", "seeds"), "seeded_texts")
     extended = saved(texts.select("doc_id", "digest", "text").join(marked, ["doc_id", "digest"]).mapInArrow(
         lambda b: _extended(b, min_words, seed_words), "doc_id long, digest long, start int, seed long, window long"), "extended_seeds")
-    keepers = extended.groupBy("seed", "window").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).filter("keeper < last")
-    repeats = extended.join(keepers.drop("last"), ["seed", "window"]).filter("doc_id > keeper")
+    # Written first, the keepers leave Spark free to split the windows of a passage that very many documents hold.
+    keepers = saved(extended.groupBy("seed", "window").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).filter("n > 1").drop("n"), "keepers")
+    repeats = extended.join(keepers, ["seed", "window"]).filter("doc_id > keeper")
     return repeats.groupBy("doc_id", "digest").agg(F.collect_set("start").alias("starts")).union(
         copies.filter("doc_id > first").select("doc_id", "digest", F.lit(None).cast("array<int>")).distinct())
 

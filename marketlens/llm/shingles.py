@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text that is hashed at once, in bytes; eight times as much memory is needed.
-CHUNK_BYTES = 1_000_000
+#: Text that is hashed at once, in bytes; about sixty times as much memory is needed.
+CHUNK_BYTES = 250_000
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
