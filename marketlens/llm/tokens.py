@@ -12,9 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids a task remembers at most; it then starts afresh.
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 500_000
+#: Letters and marks by themselves that it remembers besides.
+MAX_KNOWN_PIECES = 50_000
 #: Text that is encoded at once, in bytes; a longer text is encoded by itself.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 #: A word of Latin-1 letters that may end in ASCII marks. Apostrophes can join letters, and < can begin an added token.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 #: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from 256 on.
@@ -74,7 +76,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
-        self.pieces: dict[str, bytes] = {"": b""}
+        self.pieces: dict[str, bytes] = {}
 
     def _codes(self, words: pa.Array) -> np.ndarray:
         """Each distinct word's place among the known ones; new words are encoded and added."""
@@ -103,6 +105,8 @@ class Encoder:
         """The ids of letters or marks that the tokenizer neither changes nor splits before its model sees them."""
         ids = self.pieces.get(piece)
         if ids is None:
+            if len(self.pieces) > MAX_KNOWN_PIECES:
+                self.pieces.clear()
             text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARS)
             ids = self.pieces[piece] = _packed(t.id for t in self.tokenizer.model.tokenize(text))
         return ids
