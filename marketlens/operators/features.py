@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marketlens.columns import LABEL, MEASURES, REGRESSION_FEATURES
 from marketlens.functions import feature_array, hash_split, l1_normalized, unit_hash
@@ -79,8 +80,8 @@ def frequency_ranks(df: DataFrame, col: str) -> DataFrame:
     Rank 0 is the most frequent value; equal counts are ordered by the value's
     text ascending, compared as strings (so 10 comes before 2). The distinct
     values are range-sorted across the cluster and ranked with per-partition
-    offsets, so no single task or the Spark driver holds them all; only one
-    count per sorted partition reaches the Spark driver.
+    offsets, so no single task holds them all; one task adds up the counts of
+    the sorted partitions.
     """
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).count()
     ordered = (
@@ -89,22 +90,18 @@ def frequency_ranks(df: DataFrame, col: str) -> DataFrame:
         .select(col, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"))
         .checkpoint()
     )
-    sizes = sorted((r["_pid"], r["count"]) for r in ordered.groupBy("_pid").count().collect())
-    offsets, running = {}, 0
-    for pid, size in sizes:
-        offsets[pid] = running
-        running += size
-    if not offsets:
-        return ordered.select(col, F.lit(None).cast("double").alias("rank")).limit(0)
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ordered.groupBy("_pid").count()
+    offsets = sizes.select("_pid", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
     local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return ordered.select(col, (offset_map[F.col("_pid")] + local).cast("double").alias("rank"))
+    return ordered.join(offsets, "_pid").select(col, (F.col("_offset") + local).cast("double").alias("rank"))
 
 
 def frequency_index(df: DataFrame, col: str, out: str) -> DataFrame:
     """Adds ``out``, the frequency rank of ``col``'s value as a double (NULL for NULL).
 
-    The distinct values are joined back on ``col``; Spark's adaptive execution
+    ``df`` is read twice, so it should be a stored table. The distinct values
+    are joined back on ``col``; Spark's adaptive execution
     broadcasts them when their measured size is small and otherwise shuffles
     both sides, splitting a hot value's partition.
     """
@@ -116,13 +113,13 @@ def frequency_index(df: DataFrame, col: str, out: str) -> DataFrame:
 
 def label_index(df: DataFrame, col: str = LABEL, out: str = "label", id_col: str = "obs_id") -> DataFrame:
     """(id, col, out): class indices with the most frequent class as 0.0."""
-    return frequency_index(df.select(id_col, col), col, out)
+    return frequency_index(df.select(id_col, col).checkpoint(), col, out)
 
 
 def value_index(df: DataFrame, col: str = "Volume", out: str | None = None, id_col: str = "obs_id") -> DataFrame:
     """(id, col, out): every distinct value ranked by frequency, as in ``label_index``."""
     out = out or f"{col.lower()}_index"
-    return frequency_index(df.select(id_col, col), col, out)
+    return frequency_index(df.select(id_col, col).checkpoint(), col, out)
 
 
 def one_hot(indexed: DataFrame, col: str, id_col: str = "obs_id") -> DataFrame:
@@ -133,6 +130,7 @@ def one_hot(indexed: DataFrame, col: str, id_col: str = "obs_id") -> DataFrame:
     as a dense vector, whose width would grow with the number of categories.
     A column with a single category cannot be encoded and fails the job.
     """
+    indexed = indexed.select(id_col, col).checkpoint()
     n_values = indexed.agg(F.count_distinct(col).alias("n")).scalar()
     size = (n_values - 1).cast("int")
     checked = F.when(n_values <= 1, F.raise_error(F.lit(f"one_hot: column {col} has a single category"))) \

@@ -1,7 +1,7 @@
 """Principal components of a feature array, fitted on the whole table.
 
 The sample covariance matrix comes from one distributed aggregation of
-Spark's numerically stable co-moments; only the d x d matrix reaches the
+co-moments; only the d x d matrix reaches the
 Spark driver, where NumPy takes its eigen-decomposition. Projections are plain
 column expressions with the loadings as literals.
 """
@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.comoments import pair_moments
+
 
 @dataclass
 class PrincipalComponents:
@@ -34,20 +36,14 @@ def covariance_matrix(df: DataFrame, features: str = "features", d: int | None =
 def covariance_and_count(df: DataFrame, features: str = "features", d: int | None = None) -> tuple[np.ndarray, int]:
     """Sample covariance of an array column's elements and the number of rows.
 
-    Each row yields its d(d+1)/2 element pairs inside the scan stage; a grouped
-    co-moment aggregation combines them map-side, so d(d+1)/2 small results
-    reach the Spark driver.
+    Rows are combined on their tasks (:func:`pair_moments`), so d(d+1)/2 small
+    results reach the Spark driver.
     """
     if d is None:
         d = df.select(F.size(features)).first()[0]
-    first = df.select(F.col(features).alias("_v")).select("_v", F.posexplode("_v").alias("_i", "_a"))
-    rest = F.posexplode(F.slice("_v", F.col("_i") + 1, F.lit(d) - F.col("_i"))).alias("_jj", "_b")
-    cells = first.select("_i", "_a", rest)
-    rows = cells.groupBy("_i", (F.col("_i") + F.col("_jj")).alias("_j")).agg(
-        F.covar_samp("_a", "_b").alias("c"), F.count(F.lit(1)).alias("n"))
     cov, n = np.zeros((d, d)), 0
-    for r in rows.collect():
-        cov[r["_i"], r["_j"]] = cov[r["_j"], r["_i"]] = r["c"]
+    for r in pair_moments(df, F.col(features)).collect():
+        cov[r["i"], r["j"]] = cov[r["j"], r["i"]] = r["joint"] / (r["n"] - 1) if r["n"] > 1 else np.nan
         n = max(n, r["n"])
     return cov, n
 

@@ -1,8 +1,8 @@
 """Profile statistics: summaries, quartiles, correlations and class balance.
 
 All statistics skip NULL and NaN per column (NaN is mapped to NULL first).
-Moments and correlations are single-pass grouped aggregations with partial
-aggregation on every task. Exact quartiles rank distinct values across
+Moments and correlations take a single pass with partial aggregation on every
+task. Exact quartiles rank distinct values across
 range partitions with per-partition offsets, so even a group holding a large
 share of the rows is spread over many tasks; ``approx_summary_stats`` offers a
 single pass with bounded-memory sketches.
@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from marketlens.columns import CLASS_NAMES, LABEL
 from marketlens.functions import finite, round_half_up, unit_hash
 from marketlens.functions.expressions import HASH_SPACE
+from marketlens.operators.comoments import pair_moments
 
 QUARTILES = (0.25, 0.5, 0.75)
 _QNAMES = ("p25", "p50", "p75")
@@ -119,9 +120,11 @@ def summary_stats(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
     std is the sample standard deviation, NULL below two values; a column with
     no values gets NULLs.
     """
-    values = long_values(df, cols, keys)
+    # Moments and quartiles both read these few columns, so what leads up to them runs once.
+    stored = df.select(*keys, *[c for c in cols if c not in keys]).checkpoint()
+    values = long_values(stored, cols, keys)
     found = _moments(values, cols, keys).join(exact_quantiles(values, keys), [*keys, "column"], "left")
-    out = _all_columns(df, cols, keys, found).withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+    out = _all_columns(stored, cols, keys, found).withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     return out.select(*keys, *_SUMMARY, *(["n"] if with_n else []))
 
 
@@ -152,32 +155,14 @@ def pair_correlation(a: Column, b: Column) -> tuple[Column, Column]:
     return F.when((n >= 2) & varies, clamped), n
 
 
-def pair_cells(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
-               target: str | None = None) -> DataFrame:
-    """(keys..., _i, _j, _a, _b): per row, one cell per column pair to correlate.
+def target_cells(df: DataFrame, cols: Sequence[str], target: str, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys..., _i, _a, _b): per row, one cell for each column (_a) paired with the target (_b).
 
-    Without ``target`` the pairs are i <= j over ``cols``; with it, each column
-    paired with the target (_j = -1). The cells are generated inside the scan's
-    code-generated stage and aggregated map-side, so they are never shuffled
-    or stored; only one partial result per pair and task leaves a task.
+    The cells are generated inside the scan's code-generated stage and
+    aggregated map-side, so they are never shuffled or stored.
     """
-    v = F.array(*[finite(c) for c in cols])
-    base = df.select(*keys, v.alias("_v"), *([finite(target).alias("_t")] if target else []))
-    first = base.select(*keys, "_v", *(["_t"] if target else []), F.posexplode("_v").alias("_i", "_a"))
-    if target:
-        return first.select(*keys, "_i", F.lit(-1).alias("_j"), "_a", F.col("_t").alias("_b"))
-    d = len(cols)
-    rest = F.posexplode(F.slice("_v", F.col("_i") + 1, F.lit(d) - F.col("_i"))).alias("_jj", "_b")
-    second = first.select(*keys, "_i", "_a", rest)
-    return second.select(*keys, "_i", (F.col("_i") + F.col("_jj")).alias("_j"), "_a", "_b")
-
-
-def pair_statistics(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """(keys..., _i, _j, corr, n) per pair from the generated cells."""
-    r, n = pair_correlation(F.col("_a"), F.col("_b"))
-    out = cells.groupBy(*keys, "_i", "_j").agg(r.alias("corr"), n.cast("bigint").alias("n"))
-    diagonal = F.col("_i") == F.col("_j")
-    return out.withColumn("corr", F.when(diagonal & F.col("corr").isNotNull(), F.lit(1.0)).otherwise(F.col("corr")))
+    cells = F.posexplode(F.array(*[finite(c) for c in cols])).alias("_i", "_a")
+    return df.select(*keys, finite(target).alias("_b"), cells)
 
 
 def _names(cols: Sequence[str], idx: str) -> Column:
@@ -187,17 +172,21 @@ def _names(cols: Sequence[str], idx: str) -> Column:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(col_a, col_b, corr) for every ordered pair, the diagonal included.
 
-    Each unordered pair is computed once and emitted in both orders, so the
-    matrix is exactly symmetric. A defined diagonal is 1.
+    r is taken over the rows where both columns hold a finite number. It is NULL
+    below two such rows or when either column is constant there, and clamped to
+    [-1, 1]. Each unordered pair is computed once and emitted in both orders, so
+    the matrix is exactly symmetric. A defined diagonal is 1.
     """
-    stats_ = pair_statistics(pair_cells(df, cols))
-    a, b = _names(cols, "_i"), _names(cols, "_j")
+    r = F.try_divide(F.col("joint"), F.sqrt("spread_i") * F.sqrt("spread_j"))
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    pairs = pair_moments(df, F.array(*[finite(c) for c in cols])).select(
+        "i", "j", F.when((F.col("n") >= 2) & F.col("varies"), r).alias("corr"))
+    a, b = _names(cols, "i"), _names(cols, "j")
     fwd = F.struct(a.alias("col_a"), b.alias("col_b"), F.col("corr"))
     rev = F.struct(b.alias("col_a"), a.alias("col_b"), F.col("corr"))
-    both = F.when(F.col("_i") == F.col("_j"), F.array(fwd)).otherwise(F.array(fwd, rev))
-    found = stats_.select(F.inline(both))
-    spark = df.sparkSession
-    grid = spark.createDataFrame([(x, y) for x in cols for y in cols], "col_a string, col_b string")
+    found = pairs.select(F.inline(F.when(F.col("i") == F.col("j"), F.array(fwd)).otherwise(F.array(fwd, rev))))
+    names = df.sparkSession.createDataFrame([(list(cols),)], "names array<string>")
+    grid = names.select("names", F.explode("names").alias("col_a")).select("col_a", F.explode("names").alias("col_b"))
     return grid.join(found, ["col_a", "col_b"], "left")
 
 
@@ -220,8 +209,9 @@ def target_correlation_rank(corr: DataFrame, target: str = LABEL) -> DataFrame:
 
 def correlation_with(df: DataFrame, cols: Sequence[str], target: str, keys: Sequence[str]) -> DataFrame:
     """(keys..., column, corr, n): r of each column with ``target`` per group."""
-    stats_ = pair_statistics(pair_cells(df, cols, keys, target), keys)
-    return stats_.select(*keys, _names(cols, "_i").alias("column"), "corr", "n")
+    r, n = pair_correlation(F.col("_a"), F.col("_b"))
+    found = target_cells(df, cols, target, keys).groupBy(*keys, "_i").agg(r.alias("corr"), n.cast("bigint").alias("n"))
+    return found.select(*keys, _names(cols, "_i").alias("column"), "corr", "n")
 
 
 def class_distribution(df: DataFrame, label: str = LABEL, names: dict[int, str] = CLASS_NAMES) -> DataFrame:
