@@ -232,7 +232,11 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     side = lambda rows, name, key: rows.select(key, F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("c", "f", "n_shingles", "common")])
     size, common = F.col("n_shingles_u") + F.col("n_shingles_v"), F.least("common_u", "common_v")
     reaches = lambda shared: 100 * shared >= like.percent * (size - shared)
-    plain = side(rest.filter("c != f"), "u", "band").join(side(rest, "v", "band"), "band").filter(
+    # What two documents share is at most the mean of their common shingles, so one of them must hold enough for its
+    # own size. Pages of one template that all fall short of this are not paired at all.
+    enough = (100 + like.percent) * F.col("common") >= 2 * like.percent * F.col("n_shingles")
+    joined = lambda u, v: side(rest.filter("c != f").filter(u), "u", "band").join(side(rest.filter(v), "v", "band"), "band")
+    plain = joined(enough, F.lit(True)).union(joined(~enough, enough)).filter(
         reaches(common) & F.expr("c_u != c_v and (c_v = f_v or u < v)"))
     held = rare.filter("holders > 1").join(rest.dropDuplicates(["doc_id"]), "doc_id")
     both = side(held, "u", "shingle").join(side(held, "v", "shingle"), "shingle").filter("u < v and c_u != c_v")
