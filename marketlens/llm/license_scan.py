@@ -2,9 +2,10 @@
 
 Every notice is a set of words. Ordered from the rarest to the most frequent word of the
 whole corpus, a block of text can only reach the containment threshold if it holds one of
-the notice's first few words (prefix filter); it must also be long enough (length filter),
-and enough of the notice's words must follow the one that matched (positional filter).
-Only places of such words are joined with the notices and compared in full.
+the notice's first few words (prefix filter); it must also be long enough (length filter).
+The rarest word that a block shares with the notice comes before all others they share, so
+enough words that follow it in that order must stand around it (positional filter). Only
+places that pass are compared in full.
 
 A block is any run of as many words as the notice has. Phrases are notices that must
 stand word for word; they are found by the same join.
@@ -57,6 +58,7 @@ def license_words(text: Column) -> Column:
 def notice_prefixes(docs: DataFrame, phrases=PHRASES, notices=NOTICES, threshold: float = THRESHOLD) -> DataFrame:
     """The words whose presence makes a text block a candidate, one row per word and notice.
 
+    ``later`` holds the word and those of the notice that are more frequent.
     Frequencies count every word of every document; only words of notices are kept.
     """
     spark = docs.sparkSession
@@ -67,11 +69,12 @@ def notice_prefixes(docs: DataFrame, phrases=PHRASES, notices=NOTICES, threshold
     found = docs.select(F.explode(F.filter(license_words(text_of()), lambda w: w.isin(*wanted))).alias("word"))
     counts = saved(found.groupBy("word").count(), "notice_words")
     tokens = table.select("*", F.size(F.array_distinct("words")).alias("n"), F.explode(F.array_distinct("words")).alias("word"))
-    rank = F.row_number().over(W.partitionBy("notice").orderBy(F.coalesce("count", F.lit(0)), "word"))
+    order = W.partitionBy("notice").orderBy(F.coalesce("count", F.lit(0)), "word")
+    rank, later = F.row_number().over(order), F.collect_list("word").over(order.rowsBetween(0, W.unboundedFollowing))
     need = F.when(F.col("exact"), F.col("n")).otherwise(F.ceil(F.col("n") * threshold)).cast("int")
-    ranked = tokens.join(counts, "word", "left").withColumn("rank", rank).withColumn("need", need)
+    ranked = tokens.join(counts, "word", "left").withColumn("rank", rank).withColumn("later", later).withColumn("need", need)
     return ranked.filter(F.col("n") - F.col("rank") + 1 >= F.col("need")).select(
-        "notice", "label", "words", "exact", "n", "need", "word", "rank", (F.array_position("words", F.col("word")) - 1).cast("int").alias("at"))
+        "notice", "label", "words", "exact", "n", "need", "word", "later", (F.array_position("words", F.col("word")) - 1).cast("int").alias("at"))
 
 
 def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, threshold: float = THRESHOLD) -> DataFrame:
@@ -101,6 +104,7 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, threshold:
             .select("doc_id", "digest", F.col("p.at").alias("pos"), F.col("p.from").alias("from"), F.col("p.near").alias("near"))
             .withColumn("word", F.get("near", F.col("pos") - F.col("from"))))
     pairs = seen.join(prefixes, "word").filter(F.size("near") >= F.col("need"))
+    pairs = pairs.filter(F.size(F.array_intersect("later", "near")) >= F.col("need"))
     length = F.size("words")
     # Word for word: the phrase can only start where its rarest word puts it.
     start = F.col("pos") - F.col("at") - F.col("from")
