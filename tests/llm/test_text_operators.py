@@ -1,6 +1,7 @@
 """Text operators against plain Python versions, on small rows made up for these tests."""
 
 import hashlib
+import json
 import re
 import textwrap
 
@@ -128,6 +129,34 @@ def test_chat_texts_with_control_strings_come_back(spark):
     assert [r.layout for r in rows[1:]] == [None, None, None]
 
 
+def test_chat_layouts_allow_other_fields(spark):
+    # Made-up records.
+    user, reply = {"role": "user", "content": "hi"}, {"role": "assistant", "content": "yes"}
+    cases = [
+        ({"instruction": "Add", "input": "1 2", "output": "3"}, "instruction_input", [("user", "Add\n\n1 2"), ("assistant", "3")]),
+        ({"instruction": "Add", "input": "", "output": None}, "instruction_input", [("user", "Add"), ("assistant", "")]),
+        ({"id": 7, "messages": [{**user, "name": "Ann"}, reply]}, "messages", [("user", "hi"), ("assistant", "yes")]),
+        ({"messages": []}, "messages", []),
+        ({"prompt": "p", "completion": "c", "system": "s"}, "system_prompt", [("system", "s"), ("user", "p"), ("assistant", "c")]),
+        ({"messages": "none", "prompt": "p", "response": "r", "score": [1]}, "response", [("user", "p"), ("assistant", "r")]),
+        ({"messages": ["text"]}, None, None), ([], None, None)]
+    records = spark.createDataFrame([(i, json.dumps(r)) for i, (r, _, _) in enumerate(cases)], "id int, record string")
+    found = format_chats(records).select("id", "layout", read_turns(F.col("formatted")).alias("turns")).orderBy("id").collect()
+    assert [(r.layout, r.turns and [tuple(t) for t in r.turns] if r.turns else r.turns) for r in found] == [(name, turns) for _, name, turns in cases]
+
+
+def test_notices_match_every_block_that_holds_enough_words(spark):
+    draw, notice = np.random.default_rng(2), "a b c d e f g h i j"
+    texts = [" ".join(draw.choice(list("abcdefghijkxyz"), 14, p=[0.01, 0.03, *[0.08] * 12])) for _ in range(300)]
+    texts += [" ".join(draw.permutation(list("abcdefghijx"))) for _ in range(100)]
+    blocks = lambda t: (t.split()[i:i + 10] for i in range(len(t.split())))
+    want = [max(len(set(b) & set(notice.split())) for b in blocks(t)) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in scan_licenses(docs, phrases=(), notices=(("n", notice),), threshold=0.8).collect()}
+    assert 20 < sum(n >= 8 for n in want) < 390
+    assert [got[i] for i in range(len(texts))] == [n / 10 if n >= 8 else 0 for n in want]
+
+
 def test_packing_covers_every_id_once_without_padding(docs):
     tokenizer = tokenizer_json()
     for limits in (Limits(), Limits(tokens=64, segments=3, loss_tokens=40, pool=4)):
