@@ -72,7 +72,7 @@ def matches(record: Column, hashes: Column, layout: Layout) -> Column:
     if not layout.items:
         return found
     empty = F.size(F.try_variant_get(record, f"$.{layout.items}", "array<variant>")) == 0
-    return found & (F.coalesce(empty, F.lit(False)) | has(f"{layout.items}[].{layout.role}") & has(f"{layout.items}[].{layout.text}"))
+    return found & (has(f"{layout.items}[].{layout.role}") & has(f"{layout.items}[].{layout.text}") | F.coalesce(empty, F.lit(False)))
 
 
 def canonical_turns(record: Column, layout: Layout) -> Column:
