@@ -35,3 +35,11 @@ def test_regressor_comparison_and_study_run(spark, tables):
     assert len(study) == 6
     assert {m for m, r in study.items() if r.task == "close"} == {"tree_regressor", "forest_regressor"}
     assert all(r.rmse is None and r.hold_or_buy is not None for r in study.values() if r.task == "direction")
+
+
+def test_label_index_can_be_written_to_files(spark, tables, work_dir):
+    found = jobs.label_index(spark, tables)
+    found.write.parquet(work_dir)
+    assert found.columns == ["obs_id", "LABEL", "label"]
+    assert found.sparkSession.read.parquet(work_dir).count() == found.count() > 0
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
