@@ -89,3 +89,14 @@ def test_tuning_matches_brute_force_and_ignores_test_rows(spark, prepared):
     changed = prepared.withColumn("label", F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label")))
     again = {(r.model, r.setting): r for r in tune_direction_models(changed).collect()}
     assert all((r.cv_accuracy, r.chosen) == (again[k].cv_accuracy, again[k].chosen) for k, r in got.items())
+
+
+def test_trees_fitted_together_equal_trees_fitted_alone(spark):
+    from marketlens.operators.classifiers import fit_decision_tree, fit_decision_trees
+
+    rows = [(i, [float(i * 7 % 31), float(i % 5)], float(i * 7 % 31 > 12 and i % 5 != 2)) for i in range(300)]
+    train = spark.createDataFrame(rows, "obs_id long, features array<double>, label double")
+    together = fit_decision_trees(train, [1, 3])
+    assert [t.depth for t in together] == [1, 3]
+    assert [t.toDebugString.split("\n", 1)[1] for t in together] == [
+        fit_decision_tree(train, max_depth=d).toDebugString.split("\n", 1)[1] for d in (1, 3)]
