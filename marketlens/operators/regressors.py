@@ -35,18 +35,21 @@ def forest_regressor(target: str = "close", num_trees: int = 20, max_depth: int
 
 
 def fit_and_score(estimator, prepared: DataFrame, features: str = "features", target: str = "close",
-                  id_col: str = "obs_id") -> DataFrame:
-    """(id, actual, prediction) for test rows of a model fitted on train rows."""
+                  id_col: str = "obs_id", sized: bool = False) -> DataFrame:
+    """(id, actual, prediction) for test rows of a model fitted on train rows.
+
+    ``sized`` says that ``prepared`` was stored by :func:`sized_for_fitting`.
+    """
     train = prepared.filter(F.col("split") == "train")
     test = prepared.filter(F.col("split") == "test")
-    model = estimator.fit(_vectors(sized_for_fitting(train, features), features))
+    model = estimator.fit(_vectors(train if sized else sized_for_fitting(train, features), features))
     scored = model.transform(_vectors(test, features))
     return scored.select(id_col, F.col(target).alias("actual"), "prediction")
 
 
-def decision_tree_close(prepared: DataFrame, features: str = "features", target: str = "close") -> DataFrame:
-    return fit_and_score(tree_regressor(target), prepared, features, target)
+def decision_tree_close(prepared: DataFrame, features: str = "features", target: str = "close", sized: bool = False) -> DataFrame:
+    return fit_and_score(tree_regressor(target), prepared, features, target, sized=sized)
 
 
-def random_forest_close(prepared: DataFrame, features: str = "features", target: str = "close") -> DataFrame:
-    return fit_and_score(forest_regressor(target), prepared, features, target)
+def random_forest_close(prepared: DataFrame, features: str = "features", target: str = "close", sized: bool = False) -> DataFrame:
+    return fit_and_score(forest_regressor(target), prepared, features, target, sized=sized)

@@ -100,3 +100,13 @@ def test_trees_fitted_together_equal_trees_fitted_alone(spark):
     assert [t.depth for t in together] == [1, 3]
     assert [t.toDebugString.split("\n", 1)[1] for t in together] == [
         fit_decision_tree(train, max_depth=d).toDebugString.split("\n", 1)[1] for d in (1, 3)]
+
+
+def test_rows_are_shuffled_once_for_several_fits(spark):
+    from marketlens.operators.fitting import sized_for_fitting
+
+    rows = spark.range(50).selectExpr("id AS obs_id", "array(double(id), 1.0D) AS features", "double(id % 2) AS label")
+    stored = sized_for_fitting(rows.repartition(5), target_bytes=1000)
+    assert stored.rdd.getNumPartitions() == 4
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.obs_id for r in stored.collect()) == list(range(50))
