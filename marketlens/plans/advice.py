@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import classifiers as clf
+from marketlens.operators.fitting import sized_for_fitting
 from marketlens.operators.neighbors import NeighbourIndex, build_index, knn_vote
 
 # Neighbours that vote, as in the study.
@@ -20,10 +21,10 @@ VOTERS = 2
 
 def fit_direction_models(prepared: DataFrame, path: str) -> None:
     """Fit the four classifiers on the train rows of ``prepared`` and write them below ``path``."""
-    train = clf.train_rows(prepared).checkpoint()
-    clf.fit_decision_tree(train).write().save(f"{path}/decision_tree")
+    train = sized_for_fitting(clf.train_rows(prepared).checkpoint())
+    clf.fit_decision_tree(train, sized=True).write().save(f"{path}/decision_tree")
     clf.fit_naive_bayes(train).write().save(f"{path}/naive_bayes")
-    clf.fit_logistic_regression(train).write().save(f"{path}/logistic_regression")
+    clf.fit_logistic_regression(train, sized=True).write().save(f"{path}/logistic_regression")
     build_index(train, f"{path}/knn", VOTERS, label="label")
 
 
