@@ -53,6 +53,13 @@ def test_exact_split_takes_ceil_of_quarter(spark):
     assert counts == {"test": 3, "train": 7}
 
 
+def test_exact_split_hashes_ids_once_not_in_every_pass(spark):
+    df = spark.range(10).withColumnRenamed("id", "obs_id")
+    test = feat.exact_split(df, "obs_id", 0.25, 0).filter("split = 'test'")
+    assert test.count() == 3
+    assert "md5" not in test._jdf.queryExecution().executedPlan().toString()
+
+
 def test_summary_stats_interpolates_quartiles_and_skips_nulls(spark):
     df = spark.createDataFrame([(2.0,), (4.0,), (None,), (8.0,), (7.0,)], "b double")
     r = stats.summary_stats(df, ["b"]).first()
